@@ -130,5 +130,7 @@ def approx_quantiles(df: DataFrame, col: str = "price",
     accuracy = int(math.ceil(10 / rank_error))
     probs = [float(p) for p in probs]
     est = df.agg(F.percentile_approx(F.col(col).cast("double"), probs, accuracy).alias("q"))
+    none = F.array(*[F.lit(None).cast("double") for _ in probs])
     return est.select(F.inline(F.arrays_zip(
-        F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("value"))))
+        F.array(*[F.lit(p) for p in probs]).alias("p"),
+        F.coalesce(F.col("q"), none).alias("value"))))

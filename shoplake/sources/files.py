@@ -38,16 +38,26 @@ def bind_raw_columns(df: DataFrame, keep_extra: bool = True) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+def source_name(path_col: str = "_metadata.file_path") -> F.Column:
+    """The landing folder's name and the file name, e.g. 'landing/events-...csv'."""
+    return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
+
+
+def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
+             with_source_file: bool = True) -> DataFrame:
     """Read headed CSV files of raw events, binding columns by header name.
 
     Spark binds an explicit schema by position, so the files are read as
     text under their own header names and cast by name afterwards.  One
     pass over the data; ``infer_schema`` adds the extra inference pass.
+    ``source_file`` records the landing folder and file of each row.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("inferSchema", infer_schema))
-    return bind_raw_columns(reader.csv(path))
+    raw = reader.csv(path)
+    if with_source_file and "source_file" not in raw.columns:
+        raw = raw.withColumn("source_file", source_name())
+    return bind_raw_columns(raw)
 
 
 def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

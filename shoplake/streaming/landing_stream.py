@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.session import prepare
 from shoplake.sources import landing
-from shoplake.streaming.ingest import source_name
+from shoplake.sources.files import source_name
 
 
 def landed_lines(spark: SparkSession, landing_dir: str,
