@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import hour_of_day, main_category, money_sum, month_start, utc_date
 from shoplake.operators import baskets, cohorts, customers, distribution, exploration, sessions
-from shoplake.operators import sketches
+from shoplake.operators import elasticity, recommend, sketches
 from shoplake.operators.metrics import product_metrics, type_count
 from shoplake.plans.common import GOLD, SILVER, SILVER_DATED_SQL, table
 
@@ -291,6 +291,16 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return distribution.approx_quantiles(_silver(spark, root), "price")
 
 
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` suggested products per user, learned from their events."""
+    return recommend.recommend_products(_silver(spark, root), k)
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    """Per product, how the view-to-purchase rate responds to its price."""
+    return elasticity.price_response(_silver(spark, root))
+
+
 # -------------------------------------------------------- reconciliation
 
 def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
