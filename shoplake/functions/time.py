@@ -26,11 +26,14 @@ def parse_event_time(text: Column | str) -> Column:
     fails the job: ``try_to_timestamp`` returns NULL under ANSI mode.
     """
     c = _col(text)
+    # One regular-expression match per row: the date-time part comes back
+    # empty when the text does not match, and the suffix of a matching text
+    # is whatever follows its first 19 characters.
     base = F.regexp_extract(c, EVENT_TIME_PATTERN, 1)
-    suffix = F.regexp_extract(c, EVENT_TIME_PATTERN, 2)
+    suffix = F.substring(c, 20, 6)
     offset = F.when(suffix.isin("", " UTC"), F.lit("+00:00")).otherwise(suffix)
     parsed = F.try_to_timestamp(F.concat(base, offset), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    return F.when(c.rlike(EVENT_TIME_PATTERN), parsed)
+    return F.when(base != F.lit(""), parsed)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,20 +102,32 @@ def box_stats(df: DataFrame, col: str = "price", q: float = 0.99) -> DataFrame:
     within 1.5 IQR of the box; outliers lie beyond the whiskers.
     """
     spark = df.sparkSession
-    kept = trim_above_quantile(df.select(col), col, q)
-    quart = {r["p"]: r["value"] for r in exact_quantiles(kept, [col], [0.25, 0.5, 0.75]).collect()}
-    q1, med, q3 = quart[0.25], quart[0.5], quart[0.75]
     schema = "q1 double, median double, q3 double, low double, high double, outliers bigint"
-    if q1 is None:
-        return spark.createDataFrame([(None, None, None, None, None, 0)], schema)
-    iqr = q3 - q1
-    lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
-    v = F.col(col)
-    whiskers = kept.agg(F.min(F.when(v >= F.lit(lo_fence), v)).alias("low"),
-                        F.max(F.when(v <= F.lit(hi_fence), v)).alias("high")).first()
-    low, high = whiskers["low"], whiskers["high"]
-    outliers = kept.agg(F.count_if((v < F.lit(low)) | (v > F.lit(high))).alias("o")).first()["o"]
-    return spark.createDataFrame([(q1, med, q3, low, high, int(outliers))], schema)
+    prices = df.select(col).where(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cutoff = exact_quantile(prices, col, q, reuse=False)
+        if cutoff is None:
+            return spark.createDataFrame([(None, None, None, None, None, 0)], schema)
+        kept = prices.where(F.col(col) < F.lit(cutoff))
+        quart = {r["p"]: r["value"] for r in
+                 exact_quantiles(kept, [col], [0.25, 0.5, 0.75], reuse=False).collect()}
+        q1, med, q3 = quart[0.25], quart[0.5], quart[0.75]
+        if q1 is None:
+            return spark.createDataFrame([(None, None, None, None, None, 0)], schema)
+        iqr = q3 - q1
+        lo_fence, hi_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+        v = F.col(col)
+        # The low whisker is the smallest value at or above the low fence, so
+        # the values below it are exactly those below the fence (and likewise
+        # above): one aggregation gives whiskers and outliers.
+        row = kept.agg(F.min(F.when(v >= F.lit(lo_fence), v)).alias("low"),
+                       F.max(F.when(v <= F.lit(hi_fence), v)).alias("high"),
+                       F.count_if((v < F.lit(lo_fence)) | (v > F.lit(hi_fence))).alias("o")
+                       ).first()
+        return spark.createDataFrame([(q1, med, q3, row["low"], row["high"], int(row["o"]))],
+                                     schema)
+    finally:
+        prices.unpersist()
 
 
 def approx_quantiles(df: DataFrame, col: str = "price",

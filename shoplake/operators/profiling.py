@@ -75,7 +75,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
         F.min(F.col(c)).cast("double").alias(f"{c}__min"),
         F.max(F.col(c)).cast("double").alias(f"{c}__max"))])
-    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75], reuse=False)
     q = quartiles.groupBy("column").agg(
         *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(name)
           for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])

@@ -22,6 +22,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,12 +49,26 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, reuse: bool = True) -> DataFrame:
     """Exact quantiles of each column's non-NULL values, repeats counted.
 
     Returns ``(column, p, value)`` with one row per column and probability;
-    ``value`` is a double, NULL when the column has no values.
+    ``value`` is a double, NULL when the column has no values.  With
+    ``reuse`` the selected columns are persisted (memory, then disk) for
+    the three passes, which pays off when ``df`` is derived through a
+    shuffle; a plain Parquet scan is cheaper to read again.
     """
+    if reuse:
+        cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _exact_quantiles(cached, cols, probs, buckets)
+        finally:
+            cached.unpersist()
+    return _exact_quantiles(df, cols, probs, buckets)
+
+
+def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                     buckets: int) -> DataFrame:
     spark = df.sparkSession
     probs = [float(p) for p in probs]
     stats = df.agg(*[a for i, c in enumerate(cols) for a in (
@@ -123,6 +138,6 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return spark.createDataFrame(rows, "column string, p double, value double")
 
 
-def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
+def exact_quantile(df: DataFrame, col: str, p: float, reuse: bool = True) -> float | None:
     """One exact quantile as a Python float (None without values)."""
-    return exact_quantiles(df, [col], [p]).first()["value"]
+    return exact_quantiles(df, [col], [p], reuse=reuse).first()["value"]

@@ -9,9 +9,26 @@ from pyspark.sql import functions as F
 from shoplake.schema import EVENT_COLUMNS, RAW_TYPES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before row-by-row work.
+
+    A table stored as a few large row groups scans in a few tasks, and
+    everything up to the first shuffle (time parsing, map-side
+    aggregation) would run there.  When the scan yields fewer partitions
+    than the cluster has cores, rows are hashed on their values over the
+    cores (unlike round-robin this needs no sort for retry safety, and
+    exact copies meet in one task); a large input already splits into many
+    tasks and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*df.columns))
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +71,7 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("inferSchema", infer_schema))
-    raw = reader.csv(path)
+    raw = spread(reader.csv(path))
     if with_source_file and "source_file" not in raw.columns:
         raw = raw.withColumn("source_file", source_name())
     return bind_raw_columns(raw)
@@ -65,7 +82,7 @@ def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
         return csv_scan(spark, path)
-    return bind_raw_columns(spark.read.parquet(path))
+    return bind_raw_columns(spread(spark.read.parquet(path)))
 
 
 def csv_scan_limited(spark: SparkSession, path: str, n: int = 10_000_000,
