@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -15,26 +15,19 @@ def parquet_sink(df: DataFrame, path: str, partition_by: str | None = None) -> N
 
 
 def snapshot_sink(df: DataFrame, folder: str, prefix: str = "analysis") -> tuple[int, str]:
-    """Write ``df`` once and name the output after its row count.
+    """Write ``df`` to a folder named after its row count; returns (rows, path).
 
-    The count is observed while the data is written, so the frame is not
-    computed a second time.  The data lands in a work folder first and the
-    folder whose name carries the count is committed by a rename, which is
-    a metadata operation on HDFS-like stores.
+    The frame is persisted (memory, then disk), counted from the cache and
+    written from the cache, so it is computed once.  Blocks lost with an
+    executor are recomputed from the lineage.
     """
-    obs = Observation("snapshot")
-    staging = f"{folder.rstrip('/')}/_writing_{prefix}"
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging)
-    rows = int(obs.get["rows"])
-    final = f"{folder.rstrip('/')}/{prefix}_{rows}_rows"
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staging)
-    dst = jvm.org.apache.hadoop.fs.Path(final)
-    fs = src.getFileSystem(hadoop_conf)
-    if fs.exists(dst):
-        raise FileExistsError(f"snapshot folder already exists: {final}")
-    if not fs.rename(src, dst):
-        raise OSError(f"could not commit snapshot {staging} -> {final}")
-    return rows, final
+    owned = df.storageLevel == StorageLevel.NONE
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if owned else df
+    try:
+        rows = cached.count()
+        path = f"{folder.rstrip('/')}/{prefix}_{rows}_rows"
+        cached.write.mode("errorifexists").parquet(path)
+    finally:
+        if owned:
+            cached.unpersist()
+    return rows, path
