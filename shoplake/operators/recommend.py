@@ -50,12 +50,18 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
                     by_user.orderBy(F.desc("uw"), F.asc("main_category"))))
                 .where(F.col("r") <= categories_per_user).drop("r", "uw"))
 
+    # A category's total comes from its own grouping, and the per-category
+    # top-n filter on row_number is applied per task before the shuffle
+    # (Spark's window group limit), so a popular category is never sorted
+    # whole in one task.
     cat_prod = fb.groupBy("main_category", "product_id").agg(F.sum("w").alias("pw"))
-    by_cat = Window.partitionBy("main_category")
-    cat_prod = (cat_prod.withColumn("standing", F.col("pw") / F.sum("pw").over(by_cat))
-                .withColumn("r", F.row_number().over(
-                    by_cat.orderBy(F.desc("pw"), F.asc("product_id"))))
-                .where(F.col("r") <= products_per_category).drop("r", "pw"))
+    cat_total = fb.groupBy("main_category").agg(F.sum("w").alias("cw"))
+    top_prod = (cat_prod.withColumn("r", F.row_number().over(
+        Window.partitionBy("main_category").orderBy(F.desc("pw"), F.asc("product_id"))))
+        .where(F.col("r") <= products_per_category))
+    cat_prod = (top_prod.join(cat_total, "main_category")
+                .select("main_category", "product_id",
+                        (F.col("pw") / F.col("cw")).alias("standing")))
 
     bought = (fb.where(F.col("event_type") == F.lit("purchase"))
               .select("user_id", "product_id").distinct())

@@ -15,14 +15,14 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups scans in a few tasks, and
     everything up to the first shuffle (time parsing, map-side
     aggregation) would run there.  When the scan yields fewer partitions
-    than the cluster has cores, rows are hashed on their values over the
-    cores (unlike round-robin this needs no sort for retry safety, and
-    exact copies meet in one task); a large input already splits into many
+    than the cluster has cores, rows are dealt round-robin over the cores.
+    The repartition names no column, so column pruning and filter
+    pushdown still reach the scan.  A large input already splits into many
     tasks and is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*df.columns))
+        return df.repartition(cores)
     return df
 
 

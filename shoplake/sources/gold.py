@@ -36,9 +36,12 @@ def write_gold_days(gold: DataFrame, root: str) -> None:
     """Write Gold rows of several days, replacing exactly the days present.
 
     Dynamic partition overwrite rewrites the days found in ``gold`` and
-    leaves every other day's files untouched.
+    leaves every other day's files untouched.  The rebalance hint lets
+    adaptive execution shape the write tasks per day (splitting large days,
+    merging small ones) instead of every aggregation task writing a small
+    file into every day.
     """
-    (gold.write.mode("overwrite")
+    (gold.hint("rebalance", "processing_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("processing_date")
      .parquet(root))
