@@ -67,7 +67,8 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
     Spark binds an explicit schema by position, so the files are read as
     text under their own header names and cast by name afterwards.  One
     pass over the data; ``infer_schema`` adds the extra inference pass.
-    ``source_file`` records the landing folder and file of each row.
+    ``source_file`` records the landing folder and file of each row.  An
+    empty field, quoted or not, is NULL.
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("inferSchema", infer_schema))

@@ -28,6 +28,7 @@ def brute_force(rows, min_sessions):
 
 @pytest.mark.parametrize("chunk_size", [500, 3])
 def test_pairs_match_brute_force(spark, chunk_size):
+    # Random made-up baskets for the test.
     rng = random.Random(5)
     rows = []
     for s in range(60):

@@ -14,6 +14,7 @@ PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
 
 
 def frame(spark, values, kind="double"):
+    """A one-column frame of made-up values."""
     cast = float if kind == "double" else int
     return spark.createDataFrame([(None if v is None else cast(v),) for v in values], f"v {kind}")
 

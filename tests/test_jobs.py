@@ -14,6 +14,7 @@ from shoplake.schema import GOLD_SCHEMA
 from shoplake.sources.gold import read_gold
 from shoplake.sources.serving import ServingTarget, export_serving, scan_serving
 
+# Made-up Silver events for the test.
 SILVER_ROWS = [
     ("2024-02-01 10:00:00", "view", 1, 5, "a.b", "acme", 10.0, 100, "s1"),
     ("2024-02-01 11:00:00", "purchase", 1, 5, "a.b", "acme", 10.0, 100, "s1"),

@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables.
+"""Each report against the DuckDB SQL that states its result, over the same tables.
 
 Runs on the smallest scale and on the copy of the tables with extra NULLs,
 repeated rows and repeated keys.
@@ -80,7 +80,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, tables, name):
+def test_report_matches_its_sql(spark, tables, name):
     folder, con = tables
     fn, sql = CASES[name]
     df = fn(spark, folder)

@@ -15,6 +15,7 @@ SCHEMA = "user_id long, product_id long, category_code string, event_type string
 
 
 def make_events(seed=9, n=3000):
+    """Random made-up events for the test."""
     rng = random.Random(seed)
     cats = ["tv.big", "tv.small", "phone", "kitchen.kettle", None]
     rows = []
