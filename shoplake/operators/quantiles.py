@@ -1,17 +1,22 @@
 """Exact quantiles by distributed selection.
 
 ``percentile`` in Spark merges a map of every distinct value into one final
-task, which does not hold for identifier columns at scale.  Instead:
+task, which does not hold for identifier columns at scale.  Instead the
+ranks wanted (p*(n-1), rounded down and up) are located by counting:
 
 1. one aggregation gives count, min and max of every column;
-2. values are cut into equal-width buckets and counted per bucket (a
-   bounded table: columns x buckets rows);
-3. from the cumulative bucket counts the buckets holding the wanted ranks
-   are known; only those buckets are ranked, each in its own window
-   partition, and the values at the wanted ranks come back.
-
-The bucket function is monotone in the value, so ordering by bucket and
-then by value is the exact sort order, whatever the rounding of doubles.
+2. a value range holding a wanted rank is cut into equal-width buckets and
+   counted per bucket, with each bucket's smallest and largest value (a
+   bounded table: ranges x buckets rows).  The bucket holding the rank
+   becomes the new range; this repeats while a range still holds more than
+   ``max_rows`` rows and more than one value, so clustered values with a
+   far outlier are narrowed down instead of landing in one task;
+3. each final range is ranked on its own (a window per range over its
+   distinct values) and the values at the wanted ranks come back.
+
+Bucketing uses the value as a double; the bucket function is monotone in
+the value, so every value between a bucket's smallest and largest value
+lies in that bucket, and ranking inside a range orders the exact values.
 Quantiles interpolate linearly at 0-based position p*(n-1), as pandas,
 NumPy and DuckDB's ``quantile_cont`` do.
 """
@@ -27,12 +32,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
+# Rows a final range may hold; such a range is ranked in one task.
+DEFAULT_MAX_ROWS = 2_000_000
 
 
 def _bucket(value: Column, lo: float, hi: float, buckets: int) -> Column:
     if hi <= lo:
         return F.lit(0)
-    scaled = F.floor((value.cast("double") - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets)))
+    scaled = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets)))
     return F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
@@ -48,94 +55,114 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _in_range(col: str, lo: float, hi: float) -> Column:
+    v = F.col(col).cast("double")
+    return (v >= F.lit(lo)) & (v <= F.lit(hi))
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS, reuse: bool = True) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, reuse: bool = True,
+                    max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Exact quantiles of each column's non-NULL values, repeats counted.
 
     Returns ``(column, p, value)`` with one row per column and probability;
     ``value`` is a double, NULL when the column has no values.  With
     ``reuse`` the selected columns are persisted (memory, then disk) for
-    the three passes, which pays off when ``df`` is derived through a
-    shuffle; a plain Parquet scan is cheaper to read again.
+    the passes, which pays off when ``df`` is derived through a shuffle; a
+    plain Parquet scan is cheaper to read again.
     """
     if reuse:
         cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return _exact_quantiles(cached, cols, probs, buckets)
+            return _exact_quantiles(cached, cols, probs, buckets, max_rows)
         finally:
             cached.unpersist()
-    return _exact_quantiles(df, cols, probs, buckets)
+    return _exact_quantiles(df, cols, probs, buckets, max_rows)
 
 
 def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     buckets: int) -> DataFrame:
+                     buckets: int, max_rows: int) -> DataFrame:
     spark = df.sparkSession
     probs = [float(p) for p in probs]
     stats = df.agg(*[a for i, c in enumerate(cols) for a in (
         F.count(c).alias(f"n{i}"),
-        F.min(F.col(c)).cast("double").alias(f"lo{i}"),
-        F.max(F.col(c)).cast("double").alias(f"hi{i}"))]).first()
-    info = {c: (int(stats[f"n{i}"]), stats[f"lo{i}"], stats[f"hi{i}"]) for i, c in enumerate(cols)}
-    present = [c for c in cols if info[c][0] > 0]
-
-    bucket_counts: dict[str, dict[int, int]] = {c: {} for c in present}
-    if present:
-        parts = [df.where(F.col(c).isNotNull())
-                 .groupBy(_bucket(F.col(c), info[c][1], info[c][2], buckets).alias("bucket"))
-                 .agg(F.count(F.lit(1)).alias("n"))
-                 .select(F.lit(c).alias("column"), "bucket", "n")
-                 for c in present]
+        F.min(F.col(c).cast("double")).alias(f"lo{i}"),
+        F.max(F.col(c).cast("double")).alias(f"hi{i}"))]).first()
+    sizes = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
+
+    # For every wanted (column, rank): the value range holding it, the
+    # number of values before the range, and the rows in the range.
+    state: dict[tuple[str, int], tuple[float, float, int, int]] = {}
+    for i, c in enumerate(cols):
+        if sizes[c] == 0:
+            continue
+        for p in probs:
+            for k in _ranks(sizes[c], p)[:2]:
+                state[(c, k)] = (stats[f"lo{i}"], stats[f"hi{i}"], 0, sizes[c])
+
+    while True:
+        ranges = sorted({(c, lo, hi) for (c, _), (lo, hi, _, rows) in state.items()
+                         if rows > max_rows and lo < hi})
+        if not ranges:
+            break
+        parts = []
+        for rid, (c, lo, hi) in enumerate(ranges):
+            v = F.col(c).cast("double")
+            parts.append(df.where(_in_range(c, lo, hi))
+                         .groupBy(_bucket(v, lo, hi, buckets).alias("bucket"))
+                         .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("vmin"),
+                              F.max(v).alias("vmax"))
+                         .select(F.lit(rid).alias("rid"), "bucket", "n", "vmin", "vmax"))
+        per_range: dict[int, list] = {}
         for row in _union(parts).collect():
-            bucket_counts[row["column"]][int(row["bucket"])] = int(row["n"])
-
-    wanted: dict[str, dict[int, int]] = {}
-    offsets: dict[str, dict[int, int]] = {}
-    for c in present:
-        n = info[c][0]
-        starts, total = {}, 0
-        for b in sorted(bucket_counts[c]):
-            starts[b] = total
-            total += bucket_counts[c][b]
-        ordered = sorted(starts)
-        ks = sorted({k for p in probs for k in _ranks(n, p)[:2]})
-        wanted[c] = {}
-        for k in ks:
-            b = max(b for b in ordered if starts[b] <= k)
-            wanted[c][k] = b
-        offsets[c] = {b: starts[b] for b in set(wanted[c].values())}
+            per_range.setdefault(row["rid"], []).append(row)
+        for rid, (c, lo, hi) in enumerate(ranges):
+            rows = sorted(per_range.get(rid, []), key=lambda r: r["bucket"])
+            for (col, k), (slo, shi, before, n) in list(state.items()):
+                if (col, slo, shi) != (c, lo, hi) or n <= max_rows:
+                    continue
+                start = before
+                for r in rows:
+                    if k < start + r["n"]:
+                        state[(col, k)] = (r["vmin"], r["vmax"], start, int(r["n"]))
+                        break
+                    start += r["n"]
 
     found: dict[tuple[str, int], float] = {}
-    if present:
-        parts = []
-        for c in present:
-            targets = sorted(offsets[c])
-            offset_map = F.create_map(*[x for b in targets for x in (F.lit(b), F.lit(offsets[c][b]))])
-            values = (df.select(F.col(c).alias("v")).where(F.col("v").isNotNull())
-                      .withColumn("bucket", _bucket(F.col("v"), info[c][1], info[c][2], buckets))
-                      .where(F.col("bucket").isin(targets))
-                      .groupBy("bucket", "v").agg(F.count(F.lit(1)).alias("n")))
-            w = (Window.partitionBy("bucket").orderBy("v")
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            ranked = values.withColumn(
-                "end", F.sum("n").over(w) + F.element_at(offset_map, F.col("bucket")))
-            ks = F.array(*[F.lit(k) for k in sorted(wanted[c])])
-            hits = F.filter(ks, lambda k: (k >= F.col("end") - F.col("n")) & (k < F.col("end")))
-            parts.append(ranked.select(F.lit(c).alias("column"), F.explode(hits).alias("k"),
-                                       F.col("v").cast("double").alias("v")))
+    final = sorted({(c, lo, hi, before) for (c, _), (lo, hi, before, _) in state.items()})
+    parts = []
+    for rid, (c, lo, hi, before) in enumerate(final):
+        ks = sorted(k for (col, k), (slo, shi, b, _) in state.items()
+                    if (col, slo, shi, b) == (c, lo, hi, before))
+        if lo == hi:
+            for k in ks:
+                found[(c, k)] = lo
+            continue
+        values = (df.where(_in_range(c, lo, hi))
+                  .groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+        w = (Window.partitionBy("rid").orderBy("v")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        ranked = values.withColumn("rid", F.lit(rid)).withColumn(
+            "end", F.sum("n").over(w) + F.lit(before))
+        wanted = F.array(*[F.lit(k) for k in ks])
+        hits = F.filter(wanted, lambda k: (k >= F.col("end") - F.col("n")) & (k < F.col("end")))
+        parts.append(ranked.select(F.lit(c).alias("column"), F.explode(hits).alias("k"),
+                                   F.col("v").cast("double").alias("v")))
+    if parts:
         for row in _union(parts).collect():
             found[(row["column"], int(row["k"]))] = row["v"]
 
-    rows = []
+    out = []
     for c in cols:
-        n = info[c][0]
+        n = sizes[c]
         for p in probs:
             if n == 0:
-                rows.append((c, p, None))
+                out.append((c, p, None))
                 continue
             k0, k1, frac = _ranks(n, p)
             lo, hi = found[(c, k0)], found[(c, k1)]
-            rows.append((c, p, lo if k0 == k1 else lo + frac * (hi - lo)))
-    return spark.createDataFrame(rows, "column string, p double, value double")
+            out.append((c, p, lo if k0 == k1 else lo + frac * (hi - lo)))
+    return spark.createDataFrame(out, "column string, p double, value double")
 
 
 def exact_quantile(df: DataFrame, col: str, p: float, reuse: bool = True) -> float | None:

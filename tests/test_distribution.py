@@ -19,16 +19,16 @@ def frame(spark, values, kind="double"):
     return spark.createDataFrame([(None if v is None else cast(v),) for v in values], f"v {kind}")
 
 
-def quantiles(spark, values, kind="double", buckets=4096):
-    out = exact_quantiles(frame(spark, values, kind), ["v"], PROBS, buckets)
+def quantiles(spark, values, kind="double", buckets=4096, max_rows=2_000_000):
+    out = exact_quantiles(frame(spark, values, kind), ["v"], PROBS, buckets, max_rows=max_rows)
     return {r["p"]: r["value"] for r in out.collect()}
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 4096])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("buckets,max_rows", [(1, 2_000_000), (3, 50), (4096, 10), (2, 1)])
+def test_exact_quantiles_match_numpy(spark, buckets, max_rows):
     rng = np.random.default_rng(7)
     values = list(np.round(rng.lognormal(3, 1.5, 2000), 2)) + [5.0] * 700 + [None] * 5
-    got = quantiles(spark, values, buckets=buckets)
+    got = quantiles(spark, values, buckets=buckets, max_rows=max_rows)
     data = np.array([v for v in values if v is not None])
     for p in PROBS:
         assert got[p] == pytest.approx(float(np.quantile(data, p)), rel=1e-12)
@@ -42,6 +42,14 @@ def test_exact_quantiles_on_large_identifiers(spark):
         assert got[p] == pytest.approx(float(np.quantile(data, p)), rel=1e-15)
 
 
+def test_clustered_values_with_a_far_outlier_are_narrowed_down(spark):
+    values = [500_000_000 + i % 997 for i in range(3000)] + [9_000_000_000_000_000_000 // 1000]
+    got = quantiles(spark, values, "long", buckets=16, max_rows=40)
+    data = np.array(values, dtype=np.float64)
+    for p in PROBS:
+        assert got[p] == pytest.approx(float(np.quantile(data, p)), rel=1e-12)
+
+
 def test_quantiles_of_constant_single_and_empty_input(spark):
     assert set(quantiles(spark, [4.5] * 9).values()) == {4.5}
     assert set(quantiles(spark, [2.0]).values()) == {2.0}
