@@ -51,11 +51,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# State store for streaming aggregations: RocksDB keeps state on local disk
+# instead of the JVM heap, and changelog checkpointing uploads only changes.
+STREAMING_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prepare_streaming_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already names one.
+
+    A checkpoint remembers its state store, so this applies to new queries.
+    """
+    for key, value in STREAMING_STATE_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Output of jobs run without an explicit target and lineage cuts go
-    there.  The folder must be visible to every executor, so there is no
+    Output of jobs run without an explicit target goes there.  The folder must be visible to every executor, so there is no
     machine-local fallback.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -71,9 +89,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/shoplake/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Register the checkpoint root with the SparkContext for ``checkpoint()``."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/lineage")

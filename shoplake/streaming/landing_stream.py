@@ -21,7 +21,7 @@ from shoplake.sources.files import source_name
 
 
 def landed_lines(spark: SparkSession, landing_dir: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = 1000) -> DataFrame:
     """(source_file, line_no, line) of files landing in ``landing_dir``, as a stream."""
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
@@ -47,7 +47,7 @@ def _batch_writer(events_dir: str, quarantine_dir: str):
 
 def start_landing_ingest(spark: SparkSession, landing_dir: str, events_dir: str,
                          quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = 1000) -> StreamingQuery:
     """Start the landed-files stream; typed rows and bad lines go to their folders."""
     prepare(spark)
     writer = (landed_lines(spark, landing_dir, max_files_per_trigger).writeStream
