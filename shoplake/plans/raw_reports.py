@@ -10,6 +10,7 @@ from shoplake.functions import parse_event_time, utc_date
 from shoplake.operators import distribution, exploration, profiling, sketches
 from shoplake.operators.cleaning import analysis_base, analysis_frame
 from shoplake.operators.quantiles import exact_quantile
+from shoplake.plans.layers import clean_for_analysis as build_analysis_frame
 from shoplake.plans.common import ANALYSIS_SQL, PARSED_TIME_SQL, RAW, SILVER_ROWS_SQL, table
 from shoplake.schema import EVENT_COLUMNS, NUMERIC_EVENT_COLUMNS
 from shoplake.sources.files import csv_scan_limited as _csv_scan_limited
@@ -200,8 +201,7 @@ HAVING count(*) FILTER (WHERE arrival > event_date) > 0"""
 
 def clean_for_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The analysis frame of the raw events (cleaned, deduplicated, enriched)."""
-    from shoplake.plans.layers import clean_for_analysis as build
-    return build(table(spark, root, RAW))
+    return build_analysis_frame(table(spark, root, RAW))
 
 
 CLEAN_FOR_ANALYSIS_SQL = f"WITH {ANALYSIS_SQL}\nSELECT * FROM analysis"
