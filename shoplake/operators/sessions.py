@@ -73,3 +73,26 @@ def user_funnel(events: DataFrame) -> DataFrame:
                         percent(F.col(s), F.col(FUNNEL_STAGES[0])).alias("pct_of_viewers"))
                for i, s in enumerate(FUNNEL_STAGES)]
     return counts.select(F.inline(F.array(*entries)))
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Per UTC day of a session's first event: sessions that carted, bought, or left.
+
+    A session is a distinct non-NULL user_session.  ``cart_sessions`` have
+    an exact 'cart' row; ``converted`` of them also have a 'purchase' row;
+    ``abandoned`` = cart_sessions - converted; ``abandonment_rate`` is
+    abandoned / cart_sessions, NULL without cart sessions.
+    """
+    per_session = (events.where(F.col("user_session").isNotNull())
+                   .groupBy("user_session")
+                   .agg(F.to_date(F.min("event_time")).alias("session_date"),
+                        F.max(_is("cart")).alias("carted"), F.max(_is("purchase")).alias("bought")))
+    daily = per_session.groupBy("session_date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("carted")).alias("cart_sessions"),
+        F.count_if(F.col("carted") & F.col("bought")).alias("converted"))
+    return daily.select(
+        "session_date", "sessions", "cart_sessions", "converted",
+        (F.col("cart_sessions") - F.col("converted")).alias("abandoned"),
+        F.try_divide((F.col("cart_sessions") - F.col("converted")).cast("double"),
+                     F.col("cart_sessions").cast("double")).alias("abandonment_rate"))

@@ -76,3 +76,16 @@ FROM v
 WHERE n = hn
   AND {" AND ".join(f"({c} IS NULL OR TRY_CAST({c} AS {t}) IS NOT NULL)"
                     for c, t in _TYPED.items())}"""
+
+LANDING_QUARANTINE_SQL = f"""
+WITH {LANDING_FIELDS_SQL},
+v AS (
+  SELECT f.source_file, f.line_no, f.text, f.n, h.hn,
+         {", ".join(f"{_value(c)} AS {c}" for c in _TYPED)}
+  FROM f JOIN h USING (source_file) WHERE f.line_no > 0)
+SELECT source_file, line_no, text AS line,
+       CASE WHEN n <> hn THEN 'field_count' ELSE 'bad_number' END AS reason
+FROM v
+WHERE n <> hn
+   OR NOT ({" AND ".join(f"({c} IS NULL OR TRY_CAST({c} AS {t}) IS NOT NULL)"
+                         for c, t in _TYPED.items())})"""

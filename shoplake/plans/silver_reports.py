@@ -291,6 +291,41 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return distribution.approx_quantiles(_silver(spark, root), "price")
 
 
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per day that carted, converted and abandoned their cart."""
+    return sessions.cart_abandonment(_silver(spark, root))
+
+
+CART_ABANDONMENT_SQL = """
+WITH s AS (SELECT user_session, CAST(min(event_time) AT TIME ZONE 'UTC' AS DATE) AS session_date,
+                  bool_or(event_type = 'cart') AS carted, bool_or(event_type = 'purchase') AS bought
+           FROM silver_events WHERE user_session IS NOT NULL GROUP BY user_session)
+SELECT session_date, count(*)::BIGINT AS sessions,
+       count(*) FILTER (WHERE carted)::BIGINT AS cart_sessions,
+       count(*) FILTER (WHERE carted AND bought)::BIGINT AS converted,
+       (count(*) FILTER (WHERE carted) - count(*) FILTER (WHERE carted AND bought))::BIGINT
+         AS abandoned,
+       (count(*) FILTER (WHERE carted) - count(*) FILTER (WHERE carted AND bought))::DOUBLE
+         / nullif(count(*) FILTER (WHERE carted), 0) AS abandonment_rate
+FROM s GROUP BY session_date"""
+
+
+def hourly_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel counts and conversion rates per UTC hour of day, pooled over days."""
+    return exploration.funnel_by(_silver(spark, root),
+                                 hour_of_day("event_time").alias("hour_of_day"))
+
+
+HOURLY_FUNNEL_SQL = f"""
+WITH f AS (SELECT CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+                  count(*) FILTER (WHERE event_type = 'view') AS v,
+                  count(*) FILTER (WHERE event_type = 'cart') AS c,
+                  count(*) FILTER (WHERE event_type = 'purchase') AS p
+           FROM silver_events GROUP BY 1)
+SELECT hour_of_day, v::BIGINT AS views, c::BIGINT AS carts, p::BIGINT AS purchases, {_RATES_SQL}
+FROM f"""
+
+
 def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Up to ``k`` suggested products per user, learned from their events."""
     return recommend.recommend_products(_silver(spark, root), k)
