@@ -62,18 +62,21 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, data
 
 
-def _with_headers(data: DataFrame, headers: DataFrame,
+def _with_headers(data: DataFrame, headers: DataFrame, files: int,
                   broadcast_files: int = BROADCAST_FILES) -> DataFrame:
-    if headers.count() <= broadcast_files:
+    if files <= broadcast_files:
         headers = F.broadcast(headers)
     return data.join(headers, "source_file")
 
 
+def _missing_names() -> Column:
+    return F.filter(F.array(*[F.lit(c) for c in EVENT_COLUMNS]),
+                    lambda c: ~F.array_contains(F.col("names"), c))
+
+
 def header_problems(headers: DataFrame) -> DataFrame:
     """Files whose header lacks an event column, with the missing names."""
-    missing = F.filter(F.array(*[F.lit(c) for c in EVENT_COLUMNS]),
-                       lambda c: ~F.array_contains(F.col("names"), c))
-    return (headers.select("source_file", missing.alias("missing"))
+    return (headers.select("source_file", _missing_names().alias("missing"))
             .where(F.size("missing") > 0))
 
 
@@ -89,11 +92,14 @@ def bind_lines(lines: DataFrame, broadcast_files: int = BROADCAST_FILES
     whose header lacks an event column raises ``ValueError``.
     """
     headers, data = split_lines(lines)
-    bad = header_problems(headers).limit(20).collect()
-    if bad:
+    check = headers.agg(F.count(F.lit(1)).alias("files"),
+                        F.count_if(F.size(_missing_names()) > 0).alias("incomplete")).first()
+    files = int(check["files"])
+    if check["incomplete"]:
+        bad = header_problems(headers).limit(20).collect()
         detail = "; ".join(f"{r['source_file']} lacks {list(r['missing'])}" for r in bad)
         raise ValueError(f"landed files with incomplete headers: {detail}")
-    joined = _with_headers(data, headers, broadcast_files=broadcast_files) \
+    joined = _with_headers(data, headers, files, broadcast_files=broadcast_files) \
         .withColumn("values", fields(F.col("text")))
     values = F.col("values")
     cols, bad_number = [], F.lit(False)
