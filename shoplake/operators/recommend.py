@@ -22,6 +22,9 @@ from shoplake.functions import main_category
 
 # Weight of one event of each type as feedback.
 EVENT_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
+# The per-category top products are broadcast to the user side when they are
+# at most this many rows; above it the join shuffles on the category.
+BROADCAST_ROWS = 1_000_000
 
 
 def _weight(weights: dict[str, float]) -> F.Column:
@@ -63,6 +66,11 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
                 .select("main_category", "product_id",
                         (F.col("pw") / F.col("cw")).alias("standing")))
 
+    # Joining on the category would send every user of a popular category to
+    # one task; the top-product table has at most categories x n rows, so
+    # once its size is checked it is broadcast instead.
+    if cat_prod.count() <= BROADCAST_ROWS:
+        cat_prod = F.broadcast(cat_prod)
     bought = (fb.where(F.col("event_type") == F.lit("purchase"))
               .select("user_id", "product_id").distinct())
     candidates = (user_cat.join(cat_prod, "main_category")
