@@ -123,3 +123,23 @@ def test_gold_sql_binds_parameters(spark, scratch):
         spark, gold, "SELECT product_id FROM daily_product_metrics WHERE processing_date = :d",
         {"d": dt.date(2024, 2, 2)})
     assert [r[0] for r in out.collect()] == [2]
+
+
+def _files(folder):
+    out = {}
+    for dirpath, _, names in os.walk(folder):
+        for name in names:
+            path = os.path.join(dirpath, name)
+            out[os.path.relpath(path, folder)] = os.stat(path).st_mtime_ns
+    return out
+
+
+def test_restate_and_backfill_leave_other_days_files_untouched(spark, scratch):
+    gold = os.path.join(scratch, "gold")
+    layers.gold_backfill(spark, silver(spark), gold)
+    other = os.path.join(gold, "processing_date=2024-02-02")
+    before = _files(other)
+    layers.restate_gold_day(spark, silver(spark), gold, dt.date(2024, 2, 1))
+    assert _files(other) == before
+    layers.gold_backfill(spark, silver(spark).where(F.col("event_date") == "2024-02-01"), gold)
+    assert _files(other) == before
