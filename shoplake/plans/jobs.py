@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import parse_event_time, utc_date
+from shoplake.functions import utc_date
 from shoplake.plans import layers
 from shoplake.plans.common import GOLD, RAW, SILVER, SILVER_ROWS_SQL, latest, table
 from shoplake.session import run_folder
@@ -74,17 +74,16 @@ GROUP BY product_id, category_id, brand, d"""
 def run_for_date(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Raw events to Silver to one day of Gold and the serving table.
 
-    The day defaults to the latest UTC event day among the kept raw rows.
+    The day defaults to the latest UTC event day of the Silver just written.
     """
     folder = run_folder(spark, "run_for_date")
-    if day is None:
-        raw = table(spark, root, RAW)
-        kept = raw.select(parse_event_time("event_time").alias("t"), "user_id") \
-            .where(F.col("t").isNotNull() & F.col("user_id").isNotNull())
-        day = latest(kept.select(utc_date("t").alias("d")), "d")
     target = ServingTarget.from_env(catalog_path=folder + "/serving")
-    return layers.run_for_date(spark, _raw_path(root), folder + "/silver", folder + "/gold",
-                               day, target, fmt="parquet")
+    if day is not None:
+        return layers.run_for_date(spark, _raw_path(root), folder + "/silver", folder + "/gold",
+                                   day, target, fmt="parquet")
+    layers.bronze_to_silver(spark, _raw_path(root), folder + "/silver", fmt="parquet")
+    day = latest(spark.read.parquet(folder + "/silver"), "event_date")
+    return layers.silver_to_gold(spark, folder + "/silver", folder + "/gold", day, target)
 
 
 RUN_FOR_DATE_SQL = f"WITH {SILVER_ROWS_SQL}\n" + _GOLD_SQL.format(day="event_date") + """

@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,7 +172,9 @@ def layer_audit(spark: SparkSession, silver_path: str, gold_path: str,
         try:
             df = spark.read.parquet(path)
             n = df.count()
-        except (AnalysisException, OSError) as err:
+        except Exception as err:
+            # Missing folders, corrupt files and permission errors all make a
+            # layer unreadable; the audit reports them and checks the next layer.
             log.warning("layer %s at %s is unreadable: %s", layer, path, err)
             rows.append((layer, "unreadable", None, None))
             continue
