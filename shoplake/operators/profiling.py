@@ -46,6 +46,11 @@ def column_info(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
+def missing_counts(df: DataFrame) -> list[Column]:
+    """One aggregate per column counting its missing values, named by column."""
+    return [F.count_if(_missing(df, c)).alias(c) for c in df.columns]
+
+
 def null_counts(df: DataFrame, stage: str | None = None) -> DataFrame:
     """Missing values per column (NULL, or NaN for floating columns).
 

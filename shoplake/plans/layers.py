@@ -20,7 +20,7 @@ from shoplake.operators.cleaning import (
     analysis_base, drop_duplicates, enrich, silver_rejects, stamp_date, to_silver,
 )
 from shoplake.operators.metrics import product_metrics
-from shoplake.operators.profiling import null_counts
+from shoplake.operators.profiling import missing_counts, null_counts
 from shoplake.schema import EVENT_COLUMNS, GOLD_KEYS, GOLD_METRICS
 from shoplake.session import prepare
 from shoplake.sources.files import read_events
@@ -194,18 +194,24 @@ def clean_for_analysis(raw: DataFrame, report: bool = True) -> DataFrame:
 
     Logs missing values per column before and after cleaning and the
     number of duplicates removed.  The frame is persisted (memory, spilling
-    to disk) so later summaries reuse it; lost blocks are recomputed.
+    to disk) so later summaries reuse it; lost blocks are recomputed.  The
+    raw profile and the row count before deduplication are observed during
+    the one pass that materialises the frame, so the raw events are read
+    once.
     """
+    events = raw.select(*EVENT_COLUMNS)
     checked, count = _rows("rows_checked")
-    base = analysis_base(raw).observe(checked, count)
+    raw_profile = Observation("raw_missing")
+    if report:
+        events = events.observe(raw_profile, *missing_counts(events))
+    base = analysis_base(events).observe(checked, count)
     frame = enrich(drop_duplicates(base)).persist(StorageLevel.MEMORY_AND_DISK)
     if report:
-        before = null_counts(raw.select(*EVENT_COLUMNS), "raw").collect()
         rows = frame.count()
         duplicates = int(checked.get["rows"]) - rows
         after = null_counts(frame.select(*EVENT_COLUMNS), "clean").collect()
         log.info("analysis frame: %d rows, %d duplicates removed", rows, duplicates)
-        log.info("missing values before: %s", {r["column"]: r["nulls"] for r in before})
+        log.info("missing values before: %s", dict(raw_profile.get))
         log.info("missing values after: %s", {r["column"]: r["nulls"] for r in after})
     return frame
 
