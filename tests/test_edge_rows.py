@@ -110,3 +110,16 @@ def test_cleaning_is_idempotent(spark, landed, scratch):
     again.drop("event_date").write.parquet(os.path.join(scratch, "as_raw"))
     layers.bronze_to_silver(spark, os.path.join(scratch, "as_raw"), second, fmt="parquet")
     assert spark.read.parquet(second).count() == silver.count()
+
+
+def test_limited_scan_names_a_missing_path(spark, scratch):
+    from shoplake.sources.files import csv_scan_limited
+    missing = os.path.join(scratch, "no-such-folder")
+    with pytest.raises(FileNotFoundError, match="no-such-folder"):
+        csv_scan_limited(spark, missing, 10)
+
+
+def test_limited_scan_returns_at_most_n_input_rows(spark, landed):
+    from shoplake.sources.files import csv_scan_limited
+    rows = csv_scan_limited(spark, landed, 4).collect()
+    assert len(rows) == 4 and len(rows[0]) == 9
