@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import cut_lineage
+
 
 def basket_items(events: DataFrame) -> DataFrame:
     """Distinct (user_session, product_id) purchased; session and product present."""
@@ -35,7 +37,9 @@ def market_basket_pairs(events: DataFrame, min_sessions: int = 2,
     sessions / baskets holding product_a, confidence_ba likewise for b.
     Rows without a product or session are not basket items.
     """
-    items = basket_items(events)
+    # The purchased items are read by every branch below; they are a small
+    # slice of the events, so they are materialised once.
+    items = cut_lineage(basket_items(events))
     baskets = items.select("user_session").distinct().count()
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = support.where(F.col("baskets") >= min_sessions).select("product_id")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC calendar, adaptive execution
 # (partition coalescing and skew-join splitting), and Parquet timestamps in
@@ -86,6 +87,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once so that several branches of a plan reuse it.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, read from the
+    session) the rows are written there by ``checkpoint()``, which survives
+    the loss of executors and cuts the lineage.  Without one the rows are
+    persisted in memory and on disk instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root.rstrip("/") + "/lineage")
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/shoplake/{name}-{uuid.uuid4().hex[:12]}"
