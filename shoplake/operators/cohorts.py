@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import to_cents, week_start
+from shoplake.session import cut_lineage
 
 
 def _offset(week: str, cohort: str) -> F.Column:
@@ -43,16 +44,23 @@ def cohort_revenue(events: DataFrame) -> DataFrame:
     """Weekly and cumulative purchase revenue per cohort, and per cohort user.
 
     Every cohort gets every week offset up to the last week of the data,
-    with 0 revenue where nothing was bought.
+    with 0 revenue where nothing was bought.  The events are read once, into
+    one row per (user, active week) with that week's purchase revenue; the
+    cohorts, their sizes, the last week and the weekly sums all come from
+    that table.
     """
-    cohorts = user_cohorts(events)
-    last_week = events.agg(F.max(week_start("event_time")).alias("w")).first()["w"]
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    purchases = (events.where((F.col("event_type") == F.lit("purchase"))
-                              & F.col("user_id").isNotNull())
-                 .groupBy("user_id", week_start("event_time").alias("week"))
-                 .agg(F.sum(to_cents("price")).alias("revenue")))
-    weekly = (purchases.join(cohorts, "user_id")
+    purchase = F.col("event_type") == F.lit("purchase")
+    user_weeks = cut_lineage(
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", week_start("event_time").alias("week"))
+        .agg(F.coalesce(F.sum(F.when(purchase, to_cents("price"))),
+                        F.lit(0).cast("decimal(30,2)")).alias("revenue")))
+    with_cohort = user_weeks.withColumn(
+        "cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    last_week = user_weeks.agg(F.max("week").alias("w")).first()["w"]
+    sizes = (with_cohort.where(F.col("week") == F.col("cohort_week"))
+             .groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size")))
+    weekly = (with_cohort
               .groupBy("cohort_week", _offset("week", "cohort_week").alias("week_offset"))
               .agg(F.sum("revenue").alias("revenue")))
     grid = sizes.select("cohort_week", "cohort_size", F.explode(F.sequence(

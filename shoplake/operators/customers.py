@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import to_cents
 from shoplake.operators.quantiles import exact_quantiles
+from shoplake.session import cut_lineage
 
 RFM_CUTS = [0.2, 0.4, 0.6, 0.8]
 
@@ -19,6 +20,8 @@ def rfm_segments(events: DataFrame) -> DataFrame:
     measure over all buyers.  Frequency and monetary score 1 + the number
     of cut points below the value; recency scores 5 minus that number, so
     recent buyers score high.  The segment is the three digits r, f, m.
+    The per-buyer table is materialised once; the quantile passes and the
+    scoring read it instead of aggregating the events again.
     """
     day_zero = events.agg(F.date_add(F.max(F.to_date("event_time")), 1).alias("d")).first()["d"]
     buys = events.where((F.col("event_type") == F.lit("purchase")) & F.col("price").isNotNull()
@@ -27,17 +30,17 @@ def rfm_segments(events: DataFrame) -> DataFrame:
         F.max(F.to_date("event_time")).alias("last_day"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum(to_cents("price")).cast("double").alias("monetary"))
-    per_user = per_user.select(
+    per_user = cut_lineage(per_user.select(
         "user_id",
         F.datediff(F.lit(day_zero), F.col("last_day")).cast("int").alias("recency_days"),
-        "frequency", "monetary")
+        "frequency", "monetary"))
     if day_zero is None:
         return per_user.select("*", *[F.lit(None).cast("int").alias(c)
                                       for c in ("r_score", "f_score", "m_score")],
                                F.lit(None).cast("string").alias("segment"))
     cuts = {}
     for row in exact_quantiles(per_user, ["recency_days", "frequency", "monetary"],
-                               RFM_CUTS).collect():
+                               RFM_CUTS, reuse=False).collect():
         cuts.setdefault(row["column"], []).append(row["value"])
 
     def below(col: str):

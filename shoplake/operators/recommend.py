@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import main_category
+from shoplake.session import cut_lineage
 
 # Weight of one event of each type as feedback.
 EVENT_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
@@ -46,7 +47,13 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
           .where(F.col("w").isNotNull() & F.col("user_id").isNotNull()
                  & F.col("product_id").isNotNull() & F.col("main_category").isNotNull()))
 
-    user_cat = fb.groupBy("user_id", "main_category").agg(F.sum("w").alias("uw"))
+    # One pass over the events: weight and purchase flag per (user,
+    # category, product), materialised for the branches below.
+    upc = cut_lineage(fb.groupBy("user_id", "main_category", "product_id").agg(
+        F.sum("w").alias("w"),
+        F.max(F.col("event_type") == F.lit("purchase")).alias("bought")))
+
+    user_cat = upc.groupBy("user_id", "main_category").agg(F.sum("w").alias("uw"))
     by_user = Window.partitionBy("user_id")
     user_cat = (user_cat.withColumn("affinity", F.col("uw") / F.sum("uw").over(by_user))
                 .withColumn("r", F.row_number().over(
@@ -57,8 +64,8 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
     # top-n filter on row_number is applied per task before the shuffle
     # (Spark's window group limit), so a popular category is never sorted
     # whole in one task.
-    cat_prod = fb.groupBy("main_category", "product_id").agg(F.sum("w").alias("pw"))
-    cat_total = fb.groupBy("main_category").agg(F.sum("w").alias("cw"))
+    cat_prod = upc.groupBy("main_category", "product_id").agg(F.sum("w").alias("pw"))
+    cat_total = upc.groupBy("main_category").agg(F.sum("w").alias("cw"))
     top_prod = (cat_prod.withColumn("r", F.row_number().over(
         Window.partitionBy("main_category").orderBy(F.desc("pw"), F.asc("product_id"))))
         .where(F.col("r") <= products_per_category))
@@ -71,8 +78,7 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
     # once its size is checked it is broadcast instead.
     if cat_prod.count() <= BROADCAST_ROWS:
         cat_prod = F.broadcast(cat_prod)
-    bought = (fb.where(F.col("event_type") == F.lit("purchase"))
-              .select("user_id", "product_id").distinct())
+    bought = upc.where(F.col("bought")).select("user_id", "product_id").distinct()
     candidates = (user_cat.join(cat_prod, "main_category")
                   .join(bought, ["user_id", "product_id"], "left_anti")
                   .groupBy("user_id", "product_id")
