@@ -33,6 +33,9 @@ def build_session(master: str | None = None, app_name: str = "shoplake",
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
+    # Checkpoint files written by cut_lineage() are removed once the
+    # DataFrame that owns them is no longer referenced.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
