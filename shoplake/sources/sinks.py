@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the output at ``path`` with ``df``, optionally partitioned."""
-    writer = df.write.mode("overwrite")
+    """Replace the whole output at ``path`` with ``df``, optionally partitioned.
+
+    Static overwrite is asked for on the write itself, so partitions absent
+    from ``df`` go too, whatever the session's default mode.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

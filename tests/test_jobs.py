@@ -143,3 +143,17 @@ def test_restate_and_backfill_leave_other_days_files_untouched(spark, scratch):
     assert _files(other) == before
     layers.gold_backfill(spark, silver(spark).where(F.col("event_date") == "2024-02-01"), gold)
     assert _files(other) == before
+
+
+def test_silver_rewrite_replaces_every_day_even_under_dynamic_mode(spark, scratch):
+    from shoplake.sources.sinks import parquet_sink
+    path = os.path.join(scratch, "silver")
+    parquet_sink(silver(spark), path, partition_by="event_date")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        parquet_sink(silver(spark).where(F.col("event_date") == "2024-02-02"), path,
+                     partition_by="event_date")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    days = {r[0] for r in spark.read.parquet(path).select("event_date").distinct().collect()}
+    assert days == {dt.date(2024, 2, 2)}
