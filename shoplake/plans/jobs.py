@@ -135,6 +135,22 @@ def layer_audit(spark: SparkSession, root: str) -> DataFrame:
     return layers.layer_audit(spark, f"{base}/{SILVER}.parquet", f"{base}/{GOLD}.parquet")
 
 
+# Schema text of the two layers as the audit prints it: "name type, ...".
+SILVER_SCHEMA_TEXT = ("event_time timestamp, event_type string, product_id bigint, "
+                      "category_id bigint, category_code string, brand string, price double, "
+                      "user_id bigint, user_session string, event_date date")
+GOLD_SCHEMA_TEXT = ("product_id bigint, category_id bigint, brand string, total_views bigint, "
+                    "total_carts bigint, total_purchases bigint, total_revenue double, "
+                    "unique_users bigint, processing_date date")
+
+LAYER_AUDIT_SQL = f"""
+SELECT 'silver' AS layer, 'ok' AS status, (SELECT count(*) FROM silver_events)::BIGINT AS rows,
+       '{SILVER_SCHEMA_TEXT}' AS schema
+UNION ALL
+SELECT 'gold', 'ok', (SELECT count(*) FROM metrics_history)::BIGINT,
+       CASE WHEN (SELECT count(*) FROM metrics_history) > 0 THEN '{GOLD_SCHEMA_TEXT}' END"""
+
+
 def analysis_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Save the analysis frame in a folder named after its row count."""
     frame = layers.clean_for_analysis(table(spark, root, RAW), report=False)

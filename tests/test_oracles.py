@@ -68,6 +68,7 @@ CASES = {
     "serving_scan": (J.serving_scan, J.SERVING_EXPORT_SQL),
     "landing_csv_scan": (L.landing_csv_scan, L.LANDING_CSV_SCAN_SQL),
     "landing_file_report": (L.landing_file_report, L.LANDING_FILE_REPORT_SQL),
+    "layer_audit": (J.layer_audit, J.LAYER_AUDIT_SQL),
     "landing_quarantine": (L.landing_quarantine, L.LANDING_QUARANTINE_SQL),
     "cart_abandonment": (S.cart_abandonment, S.CART_ABANDONMENT_SQL),
     "hourly_funnel": (S.hourly_funnel, S.HOURLY_FUNNEL_SQL),
