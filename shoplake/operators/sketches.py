@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shoplake.functions import utc_date
 
 
-def approx_unique_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows (exact) and distinct users (HyperLogLog++) per day and product.
 
-    Each task keeps one fixed-size sketch per group and sketches merge, so
-    memory does not grow with the number of users.  Repeated rows never
-    change a sketch.  The estimate is at least 1 whenever the group has a
-    user.
+    Each task keeps one fixed-size sketch per group (about 1.5 KB at a 2%
+    relative standard error) and sketches merge, so memory does not grow
+    with the number of users.  Small groups are counted almost exactly
+    (linear counting).  Repeated rows never change a sketch.  The estimate
+    is at least 1 whenever the group has a user.
     """
     grouped = events.groupBy(utc_date("event_time").alias("event_date"), "product_id").agg(
         F.count(F.lit(1)).alias("events"),
