@@ -72,10 +72,10 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
     """
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("inferSchema", infer_schema))
-    raw = spread(reader.csv(path))
+    raw = reader.csv(path)
     if with_source_file and "source_file" not in raw.columns:
         raw = raw.withColumn("source_file", source_name())
-    return bind_raw_columns(raw)
+    return bind_raw_columns(spread(raw))
 
 
 def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
