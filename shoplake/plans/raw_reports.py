@@ -416,15 +416,10 @@ SELECT q1::DOUBLE AS q1, med::DOUBLE AS median, q3::DOUBLE AS q3, low, high,
 FROM w"""
 
 
-def approx_top_products(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
-    """Products with at least ``threshold`` of all raw 'view' events, with counts."""
+def approx_top_products(spark: SparkSession, root: str, threshold: float = 0.01,
+                        error: float = 0.001) -> DataFrame:
+    """Most viewed products of the raw events, from per-task summaries of 1/error counters."""
     raw = table(spark, root, RAW)
-    hh = sketches.heavy_hitters(raw, "product_id", threshold,
-                                where=F.col("event_type") == F.lit("view"))
+    hh = sketches.frequent_values(raw, "product_id", threshold, error,
+                                  where=F.col("event_type") == F.lit("view"))
     return hh.select("product_id", F.col("n").alias("views_estimate"))
-
-
-APPROX_TOP_PRODUCTS_SQL = """
-WITH v AS (SELECT product_id FROM shop_events WHERE event_type = 'view')
-SELECT product_id, count(*)::BIGINT AS views_estimate FROM v GROUP BY product_id
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM v)"""

@@ -41,7 +41,7 @@ def test_price_quantiles_are_within_the_rank_error(spark, folder):
     assert list(rows.values()) == sorted(rows.values())
 
 
-def test_heavy_hitters_are_complete_and_exact(spark, folder):
+def test_heavy_hitters_meet_their_bounds(spark, folder):
     got = {r["product_id"]: r["views_estimate"]
            for r in raw_reports.approx_top_products(spark, folder).collect()}
     views = spark.read.parquet(f"{folder}/shop_events.parquet").where("event_type = 'view'")
@@ -49,6 +49,8 @@ def test_heavy_hitters_are_complete_and_exact(spark, folder):
     counts = {r["product_id"]: r["count"] for r in views.groupBy("product_id").count().collect()}
     for product, c in counts.items():
         if c >= 0.01 * n:
-            assert got[product] == c
+            assert product in got
         if c < 0.009 * n:
             assert product not in got
+    for product, estimate in got.items():
+        assert abs(estimate - counts[product]) <= 0.001 * n

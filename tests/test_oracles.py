@@ -40,7 +40,6 @@ CASES = {
     "price_histogram": (R.price_histogram, R.PRICE_HISTOGRAM_SQL),
     "price_density": (R.price_density, R.PRICE_DENSITY_SQL),
     "price_box_stats": (R.price_box_stats, R.PRICE_BOX_STATS_SQL),
-    "approx_top_products": (R.approx_top_products, R.APPROX_TOP_PRODUCTS_SQL),
     "quarantine_bad_rows": (J.quarantine_bad_rows, R.QUARANTINE_BAD_ROWS_SQL),
     "daily_event_mix": (S.daily_event_mix, S.DAILY_EVENT_MIX_SQL),
     "hourly_activity_by_type": (S.hourly_activity_by_type, S.HOURLY_ACTIVITY_BY_TYPE_SQL),
