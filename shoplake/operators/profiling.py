@@ -72,25 +72,25 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Identifiers are summarised as numbers.  Quartiles interpolate linearly
     at position p*(count-1); see :func:`exact_quantiles` for how they are
-    computed without gathering a column in one task.
+    computed without gathering a column in one task.  The one-row
+    statistics are computed once and also give the quantile selection its
+    counts and bounds.
     """
     stats = df.agg(*[agg for c in cols for agg in (
         F.count(c).alias(f"{c}__count"),
         F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
         F.stddev_samp(F.col(c).cast("double")).alias(f"{c}__std"),
-        F.min(F.col(c)).cast("double").alias(f"{c}__min"),
-        F.max(F.col(c)).cast("double").alias(f"{c}__max"))])
-    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75], reuse=False)
-    q = quartiles.groupBy("column").agg(
-        *[F.first(F.when(F.col("p") == p, F.col("value")), ignorenulls=True).alias(name)
-          for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__count").alias("count"),
-                        F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"),
-                        F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
-               for c in cols]
-    base = stats.select(F.inline(F.array(*entries)))
-    return (base.join(q, "column", "left")
-            .select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max"))
+        F.min(F.col(c).cast("double")).alias(f"{c}__min"),
+        F.max(F.col(c).cast("double")).alias(f"{c}__max"))]).first()
+    known = {c: (int(stats[f"{c}__count"]), stats[f"{c}__min"], stats[f"{c}__max"]) for c in cols}
+    quartiles = {(r["column"], r["p"]): r["value"] for r in exact_quantiles(
+        df, cols, [0.25, 0.5, 0.75], reuse=False, known=known).collect()}
+    rows = [(c, int(stats[f"{c}__count"]), stats[f"{c}__mean"], stats[f"{c}__std"],
+             stats[f"{c}__min"], quartiles[(c, 0.25)], quartiles[(c, 0.5)],
+             quartiles[(c, 0.75)], stats[f"{c}__max"]) for c in cols]
+    return df.sparkSession.createDataFrame(
+        rows, "column string, count bigint, mean double, std double, min double, "
+              "q25 double, q50 double, q75 double, max double")
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:

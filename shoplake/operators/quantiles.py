@@ -62,32 +62,40 @@ def _in_range(col: str, lo: float, hi: float) -> Column:
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     buckets: int = DEFAULT_BUCKETS, reuse: bool = True,
-                    max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                    max_rows: int = DEFAULT_MAX_ROWS,
+                    known: dict[str, tuple[int, float | None, float | None]] | None = None
+                    ) -> DataFrame:
     """Exact quantiles of each column's non-NULL values, repeats counted.
 
     Returns ``(column, p, value)`` with one row per column and probability;
     ``value`` is a double, NULL when the column has no values.  With
     ``reuse`` the selected columns are persisted (memory, then disk) for
     the passes, which pays off when ``df`` is derived through a shuffle; a
-    plain Parquet scan is cheaper to read again.
+    plain Parquet scan is cheaper to read again.  ``known`` passes each
+    column's (count, min, max) when the caller has them already, which
+    saves the first pass.
     """
     if reuse:
         cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return _exact_quantiles(cached, cols, probs, buckets, max_rows)
+            return _exact_quantiles(cached, cols, probs, buckets, max_rows, known)
         finally:
             cached.unpersist()
-    return _exact_quantiles(df, cols, probs, buckets, max_rows)
+    return _exact_quantiles(df, cols, probs, buckets, max_rows, known)
 
 
 def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                     buckets: int, max_rows: int) -> DataFrame:
+                     buckets: int, max_rows: int, known=None) -> DataFrame:
     spark = df.sparkSession
     probs = [float(p) for p in probs]
-    stats = df.agg(*[a for i, c in enumerate(cols) for a in (
-        F.count(c).alias(f"n{i}"),
-        F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-        F.max(F.col(c).cast("double")).alias(f"hi{i}"))]).first()
+    if known is None:
+        row = df.agg(*[a for i, c in enumerate(cols) for a in (
+            F.count(c).alias(f"n{i}"),
+            F.min(F.col(c).cast("double")).alias(f"lo{i}"),
+            F.max(F.col(c).cast("double")).alias(f"hi{i}"))]).first()
+        known = {c: (row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(cols)}
+    stats = {f"{k}{i}": v for i, c in enumerate(cols)
+             for k, v in zip(("n", "lo", "hi"), known[c])}
     sizes = {c: int(stats[f"n{i}"]) for i, c in enumerate(cols)}
 
     # For every wanted (column, rank): the value range holding it, the
