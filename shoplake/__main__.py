@@ -30,7 +30,7 @@ from shoplake.streaming import ingest
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoplake", description=__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(prog="shoplake", description="Shop clickstream layer jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
 
     p = sub.add_parser("bronze-to-silver", help="clean raw events into Silver")
