@@ -96,3 +96,27 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         (F.col("cart_sessions") - F.col("converted")).alias("abandoned"),
         F.try_divide((F.col("cart_sessions") - F.col("converted")).cast("double"),
                      F.col("cart_sessions").cast("double")).alias("abandonment_rate"))
+
+
+# Session length bands in seconds: (label, lower bound inclusive, upper bound exclusive).
+LENGTH_BANDS = [("<1m", 0, 60), ("1-5m", 60, 300), ("5-15m", 300, 900),
+                ("15-30m", 900, 1800), ("30-60m", 1800, 3600), ("60m+", 3600, None)]
+
+
+def sessions_by_length(events: DataFrame) -> DataFrame:
+    """Sessions, their events and their share per length band; always six rows."""
+    per_session = session_summary(events).select("duration_seconds", "events")
+    d = F.col("duration_seconds")
+    aggs = [F.count(F.lit(1)).alias("total")]
+    for i, (_, lo, hi) in enumerate(LENGTH_BANDS):
+        cond = (d >= F.lit(lo)) if hi is None else ((d >= F.lit(lo)) & (d < F.lit(hi)))
+        aggs += [F.count_if(cond).alias(f"s{i}"),
+                 F.coalesce(F.sum(F.when(cond, F.col("events"))), F.lit(0)).cast("long")
+                 .alias(f"e{i}")]
+    counts = per_session.agg(*aggs)
+    entries = [F.struct(F.lit(i + 1).alias("step"), F.lit(label).alias("length_band"),
+                        F.col(f"s{i}").alias("sessions"), F.col(f"e{i}").alias("events"),
+                        F.try_divide(F.col(f"s{i}").cast("double"), F.col("total").cast("double"))
+                        .alias("share"))
+               for i, (label, _, _) in enumerate(LENGTH_BANDS)]
+    return counts.select(F.inline(F.array(*entries)))

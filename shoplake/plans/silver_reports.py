@@ -310,6 +310,25 @@ SELECT session_date, count(*)::BIGINT AS sessions,
 FROM s GROUP BY session_date"""
 
 
+def sessions_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, events and share per session-length band (six bands)."""
+    return sessions.sessions_by_length(_silver(spark, root))
+
+
+SESSIONS_BY_LENGTH_SQL = """
+WITH s AS (SELECT (epoch(max(event_time)) - epoch(min(event_time)))::BIGINT AS d,
+                  count(*) AS events
+           FROM silver_events WHERE user_session IS NOT NULL GROUP BY user_session),
+b AS (SELECT * FROM (VALUES (1, '<1m', 0, 60), (2, '1-5m', 60, 300), (3, '5-15m', 300, 900),
+                            (4, '15-30m', 900, 1800), (5, '30-60m', 1800, 3600),
+                            (6, '60m+', 3600, NULL)) t(step, length_band, lo, hi))
+SELECT b.step, b.length_band, count(s.d)::BIGINT AS sessions,
+       coalesce(sum(s.events), 0)::BIGINT AS events,
+       count(s.d) / nullif((SELECT count(*) FROM s), 0) AS share
+FROM b LEFT JOIN s ON s.d >= b.lo AND (b.hi IS NULL OR s.d < b.hi)
+GROUP BY b.step, b.length_band"""
+
+
 def hourly_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Funnel counts and conversion rates per UTC hour of day, pooled over days."""
     return exploration.funnel_by(_silver(spark, root),

@@ -71,6 +71,7 @@ CASES = {
     "landing_quarantine": (L.landing_quarantine, L.LANDING_QUARANTINE_SQL),
     "cart_abandonment": (S.cart_abandonment, S.CART_ABANDONMENT_SQL),
     "hourly_funnel": (S.hourly_funnel, S.HOURLY_FUNNEL_SQL),
+    "sessions_by_length": (S.sessions_by_length, S.SESSIONS_BY_LENGTH_SQL),
 }
 
 
