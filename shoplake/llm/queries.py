@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, exact, licenses, mixing, token_counts
+from shoplake.llm import bpe, exact, licenses, mixing, token_counts, toxicity
 from shoplake.llm.tables import read
 
 # Texts of more tokens than this don't fit the shortest training context.
@@ -54,3 +54,22 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How often each document is used when small sources count for more."""
     return mixing.mix(read(spark, root, "documents")).select(
         "doc_id", "source", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), "uses")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept from the fitting, for a fifth of all ids."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The model learned from all labels that are not held out."""
+    return toxicity.learn(docs, labels.where(~held_out(F.col("doc_id"))))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out labels."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.add_toxicity(docs, toxicity_model(docs, read(spark, root, "labels")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                         F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
