@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, exact, licenses, mixing, token_counts, toxicity
+from shoplake.llm import (
+    bpe, exact, licenses, mixing, near_duplicates, neighbours, token_counts, toxicity)
 from shoplake.llm.tables import read
 
 # Texts of more tokens than this don't fit the shortest training context.
@@ -73,3 +74,15 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near duplicates and whether it stays."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents")).withColumnRenamed(
+        "id", "doc_id")
