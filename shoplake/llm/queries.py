@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    bpe, exact, licenses, mixing, near_duplicates, neighbours, token_counts, toxicity)
+    bpe, exact, licenses, mixing, near_duplicates, neighbours, repeats, token_counts,
+    toxicity)
 from shoplake.llm.tables import read
 
 # Texts of more tokens than this don't fit the shortest training context.
@@ -86,3 +87,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it stays."""
     return near_duplicates.near_duplicates(read(spark, root, "documents")).withColumnRenamed(
         "id", "doc_id")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return repeats.remove_repeats(read(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_bytes", length.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
