@@ -1,16 +1,15 @@
 """Product suggestions per user from views, carts and purchases.
 
-Each event is implicit feedback with a weight by type.  A user's affinity
-to a main category is their share of weight in it; a product's standing in
-its category is its share of the category's weight.  A user is offered the
-strongest products of their strongest categories, scored by the product of
-the two shares, leaving out what they already bought.
+Each event is implicit feedback with a weight by type.  A product belongs
+to the main category in which it has most weight.  A user's affinity to a
+category is their share of weight in it; a product's standing in its
+category is its share of the category's weight.  A user is offered the
+products with the largest product of the two shares, leaving out what they
+already bought.
 
-Every step is a grouping or an equi-join on a key, with per-key top-n
-windows over bounded rows: per user, categories_per_user categories; per
-category, products_per_category products.  Candidates are therefore at
-most categories_per_user x products_per_category per user, which is the
-size of the report, not a cut forced by skew.
+No candidate is cut off.  Within a category all users see the same order of
+products, so a user's best ``k`` come from its first ``k`` plus as many as
+the user already bought there, and just those ranks are joined.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from shoplake.session import cut_lineage
 
 # Weight of one event of each type as feedback.
 EVENT_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
-# The per-category top products are broadcast to the user side when they are
-# at most this many rows; above it the join shuffles on the category.
-BROADCAST_ROWS = 1_000_000
 
 
 def _weight(weights: dict[str, float]) -> F.Column:
@@ -36,14 +32,12 @@ def _weight(weights: dict[str, float]) -> F.Column:
     return expr
 
 
-def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int = 3,
-                       products_per_category: int = 20,
+def recommend_products(events: DataFrame, k: int = 10,
                        weights: dict[str, float] | None = None) -> DataFrame:
     """Top ``k`` suggested products per user: (user_id, product_id, score, rank)."""
-    weights = weights or EVENT_WEIGHTS
     fb = (events.select("user_id", "product_id",
                         main_category("category_code").alias("main_category"),
-                        _weight(weights).alias("w"), "event_type")
+                        _weight(weights or EVENT_WEIGHTS).alias("w"), "event_type")
           .where(F.col("w").isNotNull() & F.col("user_id").isNotNull()
                  & F.col("product_id").isNotNull() & F.col("main_category").isNotNull()))
 
@@ -53,36 +47,27 @@ def recommend_products(events: DataFrame, k: int = 10, categories_per_user: int
         F.sum("w").alias("w"),
         F.max(F.col("event_type") == F.lit("purchase")).alias("bought")))
 
-    user_cat = upc.groupBy("user_id", "main_category").agg(F.sum("w").alias("uw"))
-    by_user = Window.partitionBy("user_id")
-    user_cat = (user_cat.withColumn("affinity", F.col("uw") / F.sum("uw").over(by_user))
-                .withColumn("r", F.row_number().over(
-                    by_user.orderBy(F.desc("uw"), F.asc("main_category"))))
-                .where(F.col("r") <= categories_per_user).drop("r", "uw"))
-
-    # A category's total comes from its own grouping, and the per-category
-    # top-n filter on row_number is applied per task before the shuffle
-    # (Spark's window group limit), so a popular category is never sorted
-    # whole in one task.
-    cat_prod = upc.groupBy("main_category", "product_id").agg(F.sum("w").alias("pw"))
-    cat_total = upc.groupBy("main_category").agg(F.sum("w").alias("cw"))
-    top_prod = (cat_prod.withColumn("r", F.row_number().over(
-        Window.partitionBy("main_category").orderBy(F.desc("pw"), F.asc("product_id"))))
-        .where(F.col("r") <= products_per_category))
-    cat_prod = (top_prod.join(cat_total, "main_category")
-                .select("main_category", "product_id",
-                        (F.col("pw") / F.col("cw")).alias("standing")))
+    # max_by on (weight, category) gives each product one category.
+    products = (upc.groupBy("product_id", "main_category").agg(F.sum("w").alias("w"))
+                .groupBy("product_id").agg(
+                    F.max_by("main_category", F.struct("w", "main_category")).alias("main_category"),
+                    F.sum("w").alias("pw")))
+    by_category = Window.partitionBy("main_category")
+    ranked = products.select(
+        "main_category", "product_id", (F.col("pw") / F.sum("pw").over(by_category)).alias("standing"),
+        F.row_number().over(by_category.orderBy(F.desc("pw"), F.asc("product_id"))).alias("place"))
 
-    # Joining on the category would send every user of a popular category to
-    # one task; the top-product table has at most categories x n rows, so
-    # once its size is checked it is broadcast instead.
-    if cat_prod.count() <= BROADCAST_ROWS:
-        cat_prod = F.broadcast(cat_prod)
     bought = upc.where(F.col("bought")).select("user_id", "product_id").distinct()
-    candidates = (user_cat.join(cat_prod, "main_category")
-                  .join(bought, ["user_id", "product_id"], "left_anti")
-                  .groupBy("user_id", "product_id")
-                  .agg(F.sum(F.col("affinity") * F.col("standing")).alias("score")))
-    ranked = candidates.withColumn("rank", F.row_number().over(
-        by_user.orderBy(F.desc("score"), F.asc("product_id"))).cast("int"))
-    return ranked.where(F.col("rank") <= k)
+    interest = (upc.groupBy("user_id", "product_id").agg(F.sum("w").alias("w"), F.max("bought").alias("b"))
+                .join(products.select("product_id", "main_category"), "product_id")
+                .groupBy("user_id", "main_category")
+                .agg(F.sum("w").alias("uw"), F.count_if("b").alias("n_bought")))
+    by_user = Window.partitionBy("user_id")
+    places = (interest.withColumn("affinity", F.col("uw") / F.sum("uw").over(by_user))
+              .select("user_id", "main_category", "affinity", F.explode(F.sequence(
+                  F.lit(1), (F.lit(k) + F.col("n_bought")).cast("int"))).alias("place")))
+    scored = (places.join(ranked, ["main_category", "place"])
+              .join(bought, ["user_id", "product_id"], "left_anti")
+              .select("user_id", "product_id", (F.col("affinity") * F.col("standing")).alias("score")))
+    best = by_user.orderBy(F.desc("score"), F.asc("product_id"))
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
