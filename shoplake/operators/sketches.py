@@ -13,38 +13,17 @@ from shoplake.functions import utc_date
 from shoplake.session import cut_lineage
 
 
-def approx_unique_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Rows (exact) and distinct users (HyperLogLog++) per day and product.
+def approx_unique_users(events: DataFrame, precision: int = 12) -> DataFrame:
+    """Rows (exact) and estimated distinct users per day and product.
 
-    Each task keeps one fixed-size sketch per group (about 1.5 KB at a 2%
-    relative standard error) and sketches merge, so memory does not grow
-    with the number of users.  Small groups are counted almost exactly
-    (linear counting).  Repeated rows never change a sketch.  The estimate
-    is at least 1 whenever the group has a user.
+    Sketches merge, so memory does not grow with the number of users.  A
+    sketch takes a few bytes per user while users are few and 2**precision
+    counters at most, with a relative standard error of 1.04 / sqrt(2**precision),
+    1.6% by default.  Repeated rows never change a sketch.
     """
-    grouped = events.groupBy(utc_date("event_time").alias("event_date"), "product_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count("user_id").alias("with_user"),
-        F.approx_count_distinct("user_id", rsd).alias("est"))
-    users = F.when(F.col("with_user") > 0, F.greatest(F.col("est"), F.lit(1))).otherwise(F.lit(0))
-    return grouped.select("event_date", "product_id", "events",
-                          users.cast("long").alias("approx_users"))
-
-
-def heavy_hitters(events: DataFrame, col: str = "product_id", threshold: float = 0.01,
-                  where=None) -> DataFrame:
-    """Values of ``col`` holding at least ``threshold`` of the rows, with counts.
-
-    Counts are combined per task before the shuffle, so each task ships
-    one (value, partial count) per distinct value it saw and a value
-    with a third of all rows costs no more than any other.  The counts
-    are exact, which meets any error bound; NULL is a value of its own.
-    """
-    src = events.where(where) if where is not None else events
-    total = src.count()
-    counts = src.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-    cutoff = Decimal(str(threshold)) * total
-    return counts.where(F.col("n") >= F.lit(cutoff))
+    users = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))), F.lit(0))
+    return events.groupBy(utc_date("event_time").alias("event_date"), "product_id").agg(
+        F.count(F.lit(1)).alias("events"), users.cast("long").alias("approx_users"))
 
 
 def _misra_gries(k: int):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import utc_date
 from shoplake.plans import layers
-from shoplake.plans.common import GOLD, RAW, SILVER, SILVER_ROWS_SQL, latest, table
+from shoplake.plans.common import GOLD, LANDING, RAW, SILVER, SILVER_ROWS_SQL, latest, table
 from shoplake.session import run_folder
 from shoplake.sources.serving import ServingTarget, export_serving, scan_serving
 
@@ -158,3 +158,10 @@ def analysis_snapshot(spark: SparkSession, root: str) -> DataFrame:
         return layers.analysis_snapshot(frame, run_folder(spark, "snapshot"))
     finally:
         frame.unpersist()
+
+
+def landing_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV lines through cleaning to daily product metrics."""
+    return layers.landing_to_gold(
+        spark, table(spark, root, LANDING), run_folder(spark, "landed_silver"),
+        run_folder(spark, "landed_gold"), run_folder(spark, "landed_quarantine"))

@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 
 from shoplake.functions import utc_date
 from shoplake.operators.cleaning import (
-    analysis_base, drop_duplicates, enrich, silver_rejects, stamp_date, to_silver,
+    analysis_base, drop_duplicates, enrich, rejection_reason, silver_rejects, to_silver,
 )
 from shoplake.operators.metrics import product_metrics
 from shoplake.operators.profiling import missing_counts, null_counts
 from shoplake.schema import EVENT_COLUMNS, GOLD_KEYS, GOLD_METRICS
-from shoplake.session import prepare
+from shoplake.session import cut_lineage, prepare
+from shoplake.sources import landing
 from shoplake.sources.files import read_events
 from shoplake.sources.gold import read_gold, write_gold_days, write_gold_partition
 from shoplake.sources.serving import ServingTarget, export_serving
@@ -83,11 +84,6 @@ def silver_day(silver: DataFrame, day: str | dt.date) -> DataFrame:
         & (F.col("event_time") < F.date_add(start, 1).cast("timestamp")))
 
 
-def gold_for_day(silver: DataFrame, day: str | dt.date) -> DataFrame:
-    """Gold metrics of one day, with ``processing_date``."""
-    return stamp_date(product_metrics(silver_day(silver, day)), str(day))
-
-
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_root: str, day: str | dt.date,
                    serving: ServingTarget | None = None) -> DataFrame:
     """Compute one day of Gold, replace that day's folder, then export it.
@@ -154,6 +150,50 @@ def restate_gold_day(spark: SparkSession, silver: DataFrame, gold_root: str,
     return read_gold(spark, gold_root)
 
 
+def restate_stale_days(spark: SparkSession, silver: DataFrame, gold_root: str) -> DataFrame:
+    """Replace just the Gold days that disagree with Silver.
+
+    All days are recomputed in one aggregation.  A day of Silver is stale
+    when its Gold rows are missing or differ in any value (revenue to the
+    cent); the partitions of stale days are replaced and the files of all
+    other days stay.  Returns the whole Gold table after the run; a second
+    run finds no stale day.
+    """
+    prepare(spark)
+    fresh = cut_lineage(product_metrics(silver, by=[utc_date("event_time").alias("processing_date")])
+                        .select(*GOLD_KEYS, *GOLD_METRICS, "processing_date"))
+
+    def signed(gold: DataFrame, sign: int) -> DataFrame:
+        cents = F.round(F.col("total_revenue") * 100).cast("long").alias("total_revenue")
+        return gold.select(*[cents if c == "total_revenue" else c for c in fresh.columns],
+                           F.lit(sign).alias("sign"))
+
+    days = fresh.select("processing_date").distinct()
+    stale = cut_lineage(signed(fresh, 1).unionByName(signed(read_gold(spark, gold_root), -1))
+                        .groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+                        .select("processing_date").distinct()
+                        .join(days, "processing_date", "left_semi"))
+    write_gold_days(fresh.join(stale, "processing_date", "left_semi").select(*fresh.columns), gold_root)
+    return read_gold(spark, gold_root)
+
+
+def landing_to_gold(spark: SparkSession, lines: DataFrame, silver_path: str, gold_root: str,
+                    quarantine_path: str) -> DataFrame:
+    """Landed CSV lines to Silver by event date and Gold by day, in one run.
+
+    Lines that cannot become Silver rows go to the quarantine with file,
+    line number and reason: malformed lines, files without a complete
+    header, and events without a valid time or user.
+    """
+    prepare(spark)
+    events, malformed = landing.bind_lines(lines, need_headers=False)
+    parquet_sink(to_silver(events), silver_path, partition_by="event_date")
+    rejected = events.select("source_file", "line_no", rejection_reason().alias("reason"))
+    parquet_sink(malformed.select("source_file", "line_no", "reason")
+                 .unionByName(rejected.where("reason is not null")), quarantine_path)
+    return gold_backfill(spark, spark.read.parquet(silver_path), gold_root)
+
+
 # ------------------------------------------------------------------ Audit
 
 def _schema_text(schema: T.StructType) -> str:

@@ -7,28 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.schema import EVENT_COLUMNS, RAW_TYPES
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before row-by-row work.
-
-    A table stored as a few large row groups scans in a few tasks, and
-    everything up to the first shuffle (time parsing, map-side
-    aggregation) would run there.  When the scan yields fewer partitions
-    than the cluster has cores, rows are dealt round-robin over the cores.
-    The repartition names no column, so column pruning and filter
-    pushdown still reach the scan.  A large input already splits into many
-    tasks and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from shoplake.sources.landing import header_names
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<root>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -60,22 +44,50 @@ def source_name(path_col: str = "_metadata.file_path") -> F.Column:
     return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
 
 
-def csv_scan(spark: SparkSession, path: str, infer_schema: bool = False,
-             with_source_file: bool = True) -> DataFrame:
-    """Read headed CSV files of raw events, binding columns by header name.
+def _is_header(values: F.Column) -> F.Column:
+    """Whether a row names the event columns, save one that a byte-order mark may hide."""
+    named = F.array_intersect(values, F.array(*[F.lit(c) for c in EVENT_COLUMNS]))
+    return F.size(named) >= len(EVENT_COLUMNS) - 1
+
+
+def csv_scan(spark: SparkSession, path: str, with_source_file: bool = True) -> DataFrame:
+    """Read headed CSV files of raw events, binding each file's columns by its own header.
 
-    Spark binds an explicit schema by position, so the files are read as
-    text under their own header names and cast by name afterwards.  One
-    pass over the data; ``infer_schema`` adds the extra inference pass.
-    ``source_file`` records the landing folder and file of each row.  An
-    empty field, quoted or not, is NULL.
+    Files of one folder may order their columns differently.  A scan of the
+    text finds the header of every file; rows then meet their file's header
+    in a join, and columns are taken by name and cast.  A file whose header
+    lacks an event column raises ``ValueError``.  ``source_file`` records
+    the landing folder and file of each row unless the file has such a
+    column itself.  An empty field, quoted or not, is NULL.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("inferSchema", infer_schema))
-    raw = reader.csv(path)
-    if with_source_file and "source_file" not in raw.columns:
-        raw = raw.withColumn("source_file", source_name())
-    return bind_raw_columns(spread(raw))
+    file = F.col("_metadata.file_path").alias("file")
+    first = F.col("_metadata.file_block_start") == 0
+    line = F.regexp_replace(F.regexp_replace("value", "\r$", ""), "^\ufeff", "")
+    named = F.size(F.array_intersect(header_names(line), F.array(*[F.lit(c) for c in EVENT_COLUMNS])))
+    text = spark.read.text(path)
+    headers = (text.where(first & F.col("value").contains("event_t"))
+               .select(file, header_names(line).alias("names"), named.alias("n")).where("n > 1")
+               .groupBy("file").agg(F.max(F.struct("n", "names")).alias("header")))
+    found = headers.agg(F.min("header.n"), F.max(F.size("header.names"))).first()
+    if found[0] is None or found[0] < len(EVENT_COLUMNS):
+        lacking = headers.where(F.col("header.n") < len(EVENT_COLUMNS)).limit(20).collect()
+        detail = "; ".join(f"{r['file']} has {r['header']['names']}" for r in lacking)
+        raise ValueError(f"raw events lack columns: {detail or path}")
+
+    columns = [f"_c{i}" for i in range(found[1])]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in columns))
+            .option("quote", '"').option("escape", '"').csv(path)
+            .select(file, source_name().alias("path"), F.array(*columns).alias("values")))
+    rows = (rows.where(~_is_header(F.col("values")))
+            .join(headers.select("file", F.col("header.names").alias("names")), "file", "left"))
+
+    def field(name: str) -> F.Column:
+        return F.get("values", F.array_position("names", F.lit(name)).cast("int") - 1)
+
+    checked = F.when(F.col("names").isNull(), F.raise_error(F.concat(F.lit("no header in "), "file")))
+    events = [F.coalesce(checked.cast("string"), field(c)).alias(c) for c in EVENT_COLUMNS]
+    source = [F.coalesce(field("source_file"), "path").alias("source_file")] if with_source_file else []
+    return bind_raw_columns(rows.select(*events, *source))
 
 
 def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -83,7 +95,7 @@ def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
         return csv_scan(spark, path)
-    return bind_raw_columns(spread(spark.read.parquet(path)))
+    return bind_raw_columns(spark.read.parquet(path))
 
 
 def csv_scan_limited(spark: SparkSession, path: str, n: int = 10_000_000,

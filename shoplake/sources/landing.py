@@ -2,13 +2,14 @@
 
 Line 0 of a file is its header.  Headers bind fields to event columns by
 name, in any order.  Fields are split on commas outside double quotes; a
-doubled quote inside quotes stands for one quote.  A byte-order mark at
-the start of a file and a carriage return at the end of a line are ignored.
-
-Data lines are matched with their file's header by a join on the file
-name.  The header table is broadcast when its size is checked to be small;
-otherwise both sides shuffle on the file name and adaptive execution
-splits a file that holds a large share of all lines.
+doubled quote inside quotes stands for one quote, and a quote inside
+unquoted text is text.  A byte-order mark at the start of a file and a
+carriage return at the end of a line are ignored.
+
+Data lines meet their file's header in a join on the file name, where
+adaptive execution broadcasts a small side and splits a file that holds a
+large share of all lines.  Spark's CSV parser reads the lines, with one
+schema for each number of fields that headers have.
 """
 
 from __future__ import annotations
@@ -18,13 +19,9 @@ from pyspark.sql import functions as F
 
 from shoplake.schema import EVENT_COLUMNS, RAW_TYPES
 
-# Headers broadcast to the line scan when there are at most this many files.
-BROADCAST_FILES = 200_000
-
-_QUOTED = r'"([^"]|"")*"'
-# One field followed by its comma: a quoted field (doubled quotes inside) or
-# unquoted text without commas or quotes.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*),'
+# One header field followed by its comma: quoted, or text without commas.
+_NAME = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_CSV = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "malformed"}
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -33,40 +30,42 @@ def clean_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 0, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
-def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, commas inside quotes not counting."""
-    return F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ",", -1))
-
-
-def fields(text: Column) -> Column:
-    """All fields of a line as an array of text, quotes resolved.
-
-    One regular-expression pass tokenises the line; quoted fields lose
-    their outer quotes and doubled quotes become one.
-    """
-    tokens = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
-    return F.transform(tokens, lambda t: F.when(
+def header_names(text: Column) -> Column:
+    """The names of a header line as an array of text, quotes resolved."""
+    names = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NAME), 1)
+    return F.transform(names, lambda t: F.when(
         t.startswith('"'),
         F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))).otherwise(t))
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned header and data lines, each with its field count."""
-    cleaned = lines.select("source_file", "line_no",
-                           clean_line(F.col("line"), F.col("line_no")).alias("text"))
-    cleaned = cleaned.withColumn("n_fields", field_count(F.col("text")))
-    headers = (cleaned.where(F.col("line_no") == 0)
-               .select("source_file", F.col("n_fields").alias("header_fields"),
-                       fields(F.col("text")).alias("names")))
-    data = cleaned.where(F.col("line_no") > 0)
-    return headers, data
+def headers_of(lines: DataFrame) -> DataFrame:
+    """``source_file`` and the ``names`` of its header line."""
+    return (lines.where(F.col("line_no") == 0)
+            .select("source_file", header_names(clean_line(F.col("line"), F.col("line_no")))
+                    .alias("names")))
 
 
-def _with_headers(data: DataFrame, headers: DataFrame, files: int,
-                  broadcast_files: int = BROADCAST_FILES) -> DataFrame:
-    if files <= broadcast_files:
-        headers = F.broadcast(headers)
-    return data.join(headers, "source_file")
+def with_values(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines with their header's ``names`` and their own ``values``.
+
+    ``values`` is NULL for a line with another number of fields than its
+    header, and for lines of a file without a header.
+    """
+    widths = [r["n"] for r in headers.select(F.size("names").alias("n")).distinct().collect()]
+    text = clean_line(F.col("line"), F.col("line_no"))
+    data = (lines.where(F.col("line_no") > 0).select("source_file", "line_no", text.alias("text"))
+            .join(headers, "source_file", "left"))
+    for n in widths:
+        schema = ", ".join([*(f"f{i} string" for i in range(n)), "malformed string"])
+        line = F.when((F.size("names") == n) & ((F.col("text") != "") | F.lit(n == 1)),
+                      F.from_csv("text", schema, _CSV))
+        # Exploding the single struct keeps Spark from parsing a line once per field.
+        data = data.select("*", F.explode(F.array(line)).alias(f"csv{n}"))
+    values = [F.when(F.col(f"csv{n}").isNotNull() & F.col(f"csv{n}.malformed").isNull(),
+                     F.array(*[F.col(f"csv{n}.f{i}") for i in range(n)])) for n in widths]
+    none = F.lit(None).cast("array<string>")
+    return data.select("source_file", "line_no", "text", "names",
+                       F.coalesce(*values, none).alias("values"))
 
 
 def _missing_names() -> Column:
@@ -80,39 +79,37 @@ def header_problems(headers: DataFrame) -> DataFrame:
             .where(F.size("missing") > 0))
 
 
-def bind_lines(lines: DataFrame, broadcast_files: int = BROADCAST_FILES
-               ) -> tuple[DataFrame, DataFrame]:
+def bind_lines(lines: DataFrame, need_headers: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split landed lines into typed event rows and quarantined lines.
 
     Returns ``(events, quarantine)``.  Events carry source_file, line_no
     and the nine event columns (event_time as raw text, empty fields
     NULL).  A line is quarantined, with its file, number, text and reason,
-    when its field count differs from its header's ('field_count') or a
-    numeric field is neither empty nor a number ('bad_number').  A file
-    whose header lacks an event column raises ``ValueError``.
+    when its file has no header ('no_header'), its field count differs from
+    its header's ('field_count') or a numeric field is neither empty nor a
+    number ('bad_number').  A file whose header lacks an event column
+    raises ``ValueError``, or counts as one without a header if
+    ``need_headers`` is off.
     """
-    headers, data = split_lines(lines)
-    check = headers.agg(F.count(F.lit(1)).alias("files"),
-                        F.count_if(F.size(_missing_names()) > 0).alias("incomplete")).first()
-    files = int(check["files"])
-    if check["incomplete"]:
+    headers = headers_of(lines)
+    if need_headers:
         bad = header_problems(headers).limit(20).collect()
-        detail = "; ".join(f"{r['source_file']} lacks {list(r['missing'])}" for r in bad)
-        raise ValueError(f"landed files with incomplete headers: {detail}")
-    joined = _with_headers(data, headers, files, broadcast_files=broadcast_files) \
-        .withColumn("values", fields(F.col("text")))
-    values = F.col("values")
+        if bad:
+            detail = "; ".join(f"{r['source_file']} lacks {list(r['missing'])}" for r in bad)
+            raise ValueError(f"landed files with incomplete headers: {detail}")
+    headers = headers.where(F.size(_missing_names()) == 0)
+    joined = with_values(lines, headers)
     cols, bad_number = [], F.lit(False)
     for c in EVENT_COLUMNS:
-        raw = F.nullif(F.element_at(values, F.array_position(F.col("names"), F.lit(c)).cast("int")),
-                       F.lit(""))
+        raw = F.nullif(F.get("values", F.array_position("names", F.lit(c)).cast("int") - 1), F.lit(""))
         if RAW_TYPES[c].simpleString() == "string":
             cols.append(raw.alias(c))
             continue
         typed = raw.try_cast(RAW_TYPES[c])
         bad_number = bad_number | (raw.isNotNull() & typed.isNull())
         cols.append(typed.alias(c))
-    reason = (F.when(F.col("n_fields") != F.col("header_fields"), F.lit("field_count"))
+    reason = (F.when(F.col("names").isNull(), F.lit("no_header"))
+              .when(F.col("values").isNull(), F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
     staged = joined.select("source_file", "line_no", "text", reason.alias("reason"), *cols)
     events = staged.where(F.col("reason").isNull()).select("source_file", "line_no", *EVENT_COLUMNS)
@@ -123,20 +120,13 @@ def bind_lines(lines: DataFrame, broadcast_files: int = BROADCAST_FILES
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Per landed file: header check, column order, data and bad line counts."""
-    headers, data = split_lines(lines)
-    # Lines are first reduced to one row per (file, field count), so the
-    # join with the headers moves a handful of rows per file.
-    by_count = data.groupBy("source_file", "n_fields").agg(F.count(F.lit(1)).alias("k"))
-    joined = headers.join(by_count, "source_file", "left")
-    bad = joined.groupBy("source_file").agg(
-        F.coalesce(F.sum(F.when(F.col("n_fields") != F.col("header_fields"), F.col("k"))),
-                   F.lit(0)).cast("long").alias("bad_lines"),
-        F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("data_lines"),
-        F.first("names").alias("names"), F.first("header_fields").alias("header_fields"))
+    headers = headers_of(lines)
+    counts = with_values(lines, headers).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("values").isNull()).alias("bad_lines"))
     canonical = F.array(*[F.lit(c) for c in EVENT_COLUMNS])
     names = F.col("names")
-    header_ok = ((F.col("header_fields") == len(EVENT_COLUMNS))
-                 & (F.array_sort(names) == F.array_sort(canonical)))
-    return bad.select("source_file", header_ok.alias("header_ok"),
-                      (header_ok & (names != canonical)).alias("reordered"),
-                      "data_lines", "bad_lines")
+    header_ok = F.coalesce(F.array_sort(names) == F.array_sort(canonical), F.lit(False))
+    return headers.join(counts, "source_file", "full").select(
+        "source_file", header_ok.alias("header_ok"), (header_ok & (names != canonical)).alias("reordered"),
+        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
+        F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines"))

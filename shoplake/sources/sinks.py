@@ -10,8 +10,12 @@ def parquet_sink(df: DataFrame, path: str, partition_by: str | None = None) -> N
     """Replace the whole output at ``path`` with ``df``, optionally partitioned.
 
     Static overwrite is asked for on the write itself, so partitions absent
-    from ``df`` go too, whatever the session's default mode.
+    from ``df`` go too, whatever the session's default mode.  Rows are
+    rebalanced by the partition column first, so that a partition gets a few
+    full files instead of one from every task.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -27,7 +27,7 @@ def landed_lines(spark: SparkSession, landing_dir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\\n\\z", "")
     return files.select(source_name().alias("source_file"),
                         F.posexplode(F.split(body, "\n")).alias("line_no", "line")) \
         .withColumn("line_no", F.col("line_no").cast("long"))

@@ -93,6 +93,29 @@ def test_csv_columns_bind_by_name(spark, scratch):
         7, 2000000000000000001, 1.5, "s1")
 
 
+def test_each_file_binds_by_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    os.makedirs(folder)
+    # Made-up files that order their columns differently.
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("event_time,event_type,product_id,category_id,category_code,brand,price,user_id,"
+                 "user_session\n2020-04-01 00:00:00 UTC,view,1,7,a.b,acme,1.5,10,s1\n")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("event_time,event_type,category_id,product_id,category_code,brand,user_id,price,"
+                 "user_session\n2020-04-02 00:00:00 UTC,cart,7,1,a.b,acme,10,1.5,s2\n")
+    for rows in (csv_scan(spark, folder), _silver(spark, folder, scratch)):
+        assert sorted((r["product_id"], r["category_id"], r["price"], r["user_id"], r["user_session"])
+                      for r in rows.collect()) == [(1, 7, 1.5, 10, "s1"), (1, 7, 1.5, 10, "s2")]
+    gold = layers.run_for_date(spark, folder, os.path.join(scratch, "day_silver"),
+                               os.path.join(scratch, "day_gold"), "2020-04-02").first()
+    assert (gold["product_id"], gold["category_id"], gold["total_carts"], gold["unique_users"]) == (1, 7, 1, 1)
+
+
+def _silver(spark, folder, scratch):
+    layers.bronze_to_silver(spark, folder, os.path.join(scratch, "mixed_silver"))
+    return spark.read.parquet(os.path.join(scratch, "mixed_silver"))
+
+
 def test_missing_column_is_reported(spark, scratch):
     folder = os.path.join(scratch, "short")
     os.makedirs(folder)

@@ -82,3 +82,17 @@ def test_incomplete_header_fails(spark):
         landing.bind_lines(lines_frame(spark, files))
     report = landing.file_report(lines_frame(spark, files)).first()
     assert report["header_ok"] is False and report["bad_lines"] == 0
+
+
+def test_stray_quotes_long_fields_and_files_without_header(spark):
+    long = "x" * 50_000
+    # Made-up lines: quotes inside plain text, a very long field, an empty last line.
+    files = {"landing/q.csv": [HEADER, 'now,view,1,2,c,tv 17" wide,1.0,7,s"1',
+                               f'now,view,1,2,c,"{long}",1.0,7,s', ""]}
+    lines = lines_frame(spark, files).unionByName(spark.createDataFrame(
+        [("landing/none.csv", 3, "now,view,1,2,c,d,1.0,7,s")], "source_file string, line_no long, line string"))
+    events, quarantine = landing.bind_lines(lines)
+    assert [(r["brand"], r["user_session"]) for r in events.orderBy("line_no").collect()] == [
+        ('tv 17" wide', 's"1'), (long, "s")]
+    assert {(r["source_file"], r["line_no"], r["reason"]) for r in quarantine.collect()} == {
+        ("landing/q.csv", 3, "field_count"), ("landing/none.csv", 3, "no_header")}
