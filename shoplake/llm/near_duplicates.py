@@ -4,11 +4,11 @@ A text is the set of its five-word shingles.  Texts are linked when their
 sets overlap enough, and linked texts form groups.
 
 Texts of equal sets are joined first and go on as one.  The others branch
-down several independent trees: a node selects one of the minwise tokens
-that are kept of each text, and texts with the same token go to the same
+down several independent trees: a node selects two of the minwise tokens
+that are kept of each text, and texts with the same tokens go to the same
 child.  Similar texts share most tokens and tend to stay together.  Small
 nodes are compared exhaustively on full sets, so every link is exact; large
-nodes branch on, along two tokens at a time, so that deep paths lose few
+nodes branch on, each text into two children, so that deep paths lose few
 pairs.  The trees together find a pair of similarity 0.85 with a
 probability above 0.99; groups of many copies are linked many times over.
 
@@ -35,9 +35,11 @@ from shoplake.llm.tables import prepare_text, written
 # Texts are linked when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 TREES = 8
-# Minwise tokens kept of each text, and those that the first step of a tree uses.
+# Minwise tokens kept of each text, and those that a step of a tree selects.
 TOKENS, FIRST = 64, 2
-# Largest node that is compared exhaustively, tokens per further step, and steps.
+# Largest node that is compared exhaustively, children that a text of a larger
+# node goes to, and steps.  Two children by two tokens each about double a text's
+# places and halve their size, so that a step doesn't add to the work.
 NODE_TEXTS = 500
 BRANCHES = 2
 STEPS = 6
@@ -103,8 +105,9 @@ def small_nodes(texts: DataFrame) -> DataFrame:
         if large.isEmpty():
             return leaves
         if step < STEPS:
-            children = F.array(*[F.xxhash64("node", F.lit(b), F.get("tokens", F.pmod(
-                F.xxhash64("node", F.lit(b)), F.lit(TOKENS)).cast("int"))) for b in range(BRANCHES)])
+            children = F.array(*[F.xxhash64("node", F.lit(b), *[F.get("tokens", F.pmod(
+                F.xxhash64("node", F.lit(b), F.lit(i)), F.lit(TOKENS)).cast("int"))
+                for i in range(FIRST)]) for b in range(BRANCHES)])
             level = (large.select("node", "id").join(texts, "id")
                      .select("id", F.explode(children).alias("node")).distinct())
     blocks = F.ceil(F.col("n") / NODE_TEXTS)
