@@ -40,7 +40,7 @@ TOKENS, FIRST = 64, 2
 # Largest node that is compared exhaustively, children that a text of a larger
 # node goes to, and steps.  Two children by two tokens each about double a text's
 # places and halve their size, so that a step doesn't add to the work.
-NODE_TEXTS = 500
+NODE_TEXTS = 1000
 BRANCHES = 2
 STEPS = 6
 
