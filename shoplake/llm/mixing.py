@@ -84,7 +84,8 @@ def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, id_col: str = "doc_id
             .select("of", "full", F.col("block").alias("last"), (F.col("budget") - F.col("before"))
                     .alias("left")))
     inside = Window.partitionBy("source").orderBy("key").rangeBetween(Window.unboundedPreceding, 0)
-    cuts = (rows.join(ends, rows["source"].eqNullSafe(ends["of"]) & (_block("key") == ends["last"]))
+    cuts = (rows.withColumn("at", _block("key"))
+            .join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("last")))
             .withColumn("sum", F.sum("tokens").over(inside)).where(F.col("sum") <= F.col("left"))
             .groupBy("of").agg(F.max("key").alias("cut")))
     plan = (budget.select("of", "full")
