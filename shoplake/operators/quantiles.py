@@ -14,9 +14,9 @@ ranks wanted (p*(n-1), rounded down and up) are located by counting:
 3. each final range is ranked on its own (a window per range over its
    distinct values) and the values at the wanted ranks come back.
 
-Bucketing uses the value as a double; the bucket function is monotone in
-the value, so every value between a bucket's smallest and largest value
-lies in that bucket, and ranking inside a range orders the exact values.
+Each pass reads the table once, whatever the number of columns and ranges.
+Values are compared as doubles, which is also what is returned: turning
+them into doubles keeps their order, so the value at a rank is the same.
 Quantiles interpolate linearly at 0-based position p*(n-1), as pandas,
 NumPy and DuckDB's ``quantile_cont`` do.
 """
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -51,13 +50,14 @@ def _ranks(n: int, p: float) -> tuple[int, int, float]:
     return k0, k1, frac
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _in_range(col: str, lo: float, hi: float) -> Column:
-    v = F.col(col).cast("double")
-    return (v >= F.lit(lo)) & (v <= F.lit(hi))
+def _range_values(df: DataFrame, ranges: list[tuple[str, float, float]], buckets: int) -> DataFrame:
+    """``rid``, ``bucket`` and ``v`` of every value in each (column, low, high), from one scan."""
+    entries = []
+    for rid, (c, lo, hi) in enumerate(ranges):
+        v = F.col(c).cast("double")
+        entries.append(F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), F.struct(
+            F.lit(rid).alias("rid"), _bucket(v, lo, hi, buckets).alias("bucket"), v.alias("v"))))
+    return df.select(F.explode(F.array(*entries)).alias("e")).where("e is not null").select("e.*")
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
@@ -113,16 +113,10 @@ def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                          if rows > max_rows and lo < hi})
         if not ranges:
             break
-        parts = []
-        for rid, (c, lo, hi) in enumerate(ranges):
-            v = F.col(c).cast("double")
-            parts.append(df.where(_in_range(c, lo, hi))
-                         .groupBy(_bucket(v, lo, hi, buckets).alias("bucket"))
-                         .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("vmin"),
-                              F.max(v).alias("vmax"))
-                         .select(F.lit(rid).alias("rid"), "bucket", "n", "vmin", "vmax"))
+        counts = (_range_values(df, ranges, buckets).groupBy("rid", "bucket")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax")))
         per_range: dict[int, list] = {}
-        for row in _union(parts).collect():
+        for row in counts.collect():
             per_range.setdefault(row["rid"], []).append(row)
         for rid, (c, lo, hi) in enumerate(ranges):
             rows = sorted(per_range.get(rid, []), key=lambda r: r["bucket"])
@@ -137,28 +131,24 @@ def _exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                     start += r["n"]
 
     found: dict[tuple[str, int], float] = {}
-    final = sorted({(c, lo, hi, before) for (c, _), (lo, hi, before, _) in state.items()})
-    parts = []
-    for rid, (c, lo, hi, before) in enumerate(final):
-        ks = sorted(k for (col, k), (slo, shi, b, _) in state.items()
-                    if (col, slo, shi, b) == (c, lo, hi, before))
+    final = sorted({(c, lo, hi) for (c, _), (lo, hi, _, _) in state.items() if lo < hi})
+    places = []
+    for (c, k), (lo, hi, before, _) in state.items():
         if lo == hi:
-            for k in ks:
-                found[(c, k)] = lo
-            continue
-        values = (df.where(_in_range(c, lo, hi))
-                  .groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+            found[(c, k)] = lo
+        else:
+            places.append((final.index((c, lo, hi)), k - before, c, k))
+    if places:
         w = (Window.partitionBy("rid").orderBy("v")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = values.withColumn("rid", F.lit(rid)).withColumn(
-            "end", F.sum("n").over(w) + F.lit(before))
-        wanted = F.array(*[F.lit(k) for k in ks])
-        hits = F.filter(wanted, lambda k: (k >= F.col("end") - F.col("n")) & (k < F.col("end")))
-        parts.append(ranked.select(F.lit(c).alias("column"), F.explode(hits).alias("k"),
-                                   F.col("v").cast("double").alias("v")))
-    if parts:
-        for row in _union(parts).collect():
-            found[(row["column"], int(row["k"]))] = row["v"]
+        ranked = (_range_values(df, final, 1).groupBy("rid", "v").agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("end", F.sum("n").over(w)))
+        # Two ranks at most for each column and probability.
+        wanted = F.broadcast(spark.createDataFrame(places, "rid int, place long, column string, k long"))
+        hits = ranked.join(wanted, "rid").where(
+            (F.col("place") >= F.col("end") - F.col("n")) & (F.col("place") < F.col("end")))
+        for row in hits.select("column", "k", "v").collect():
+            found[(row["column"], row["k"])] = row["v"]
 
     out = []
     for c in cols:
