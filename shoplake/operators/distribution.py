@@ -15,19 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.operators.quantiles import exact_quantile, exact_quantiles
+from shoplake.session import cut_lineage
 
 
 def trim_above_quantile(df: DataFrame, col: str = "price", q: float = 0.99) -> DataFrame:
     """Rows whose ``col`` lies strictly below its exact ``q`` quantile.
 
     Rows with a NULL value go; with no values at all nothing is kept.
+    ``df`` is computed once, for the quantile and the rows alike.
     """
-    cutoff = exact_quantile(df, col, q)
+    df = cut_lineage(df)
+    cutoff = exact_quantile(df, col, q, reuse=False)
     if cutoff is None:
         return df.where(F.lit(False))
     return df.where(F.col(col) < F.lit(cutoff))
 
 
+def _values(df: DataFrame, col: str) -> DataFrame:
+    """The values of one column as doubles ``v``, computed once for several passes."""
+    return cut_lineage(df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v")))
+
+
 def histogram(df: DataFrame, col: str = "price", bins: int = 50) -> DataFrame:
     """Counts in ``bins`` equal-width bins from the minimum to the maximum.
 
@@ -39,7 +47,7 @@ def histogram(df: DataFrame, col: str = "price", bins: int = 50) -> DataFrame:
     bin it is shown in.
     """
     spark = df.sparkSession
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    values = _values(df, col)
     bounds = values.agg(F.min("v").alias("m"), F.max("v").alias("M")).first()
     if bounds["m"] is None:
         return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
@@ -73,7 +81,7 @@ def density(df: DataFrame, col: str = "price", points: int = 200) -> DataFrame:
     No rows when s is 0 or undefined.
     """
     spark = df.sparkSession
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    values = _values(df, col)
     st = values.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
                     F.min("v").alias("m"), F.max("v").alias("M")).first()
     n, s = int(st["n"]), st["s"]
