@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import money_sum, percent
+from shoplake.operators.ranking import add_rank
 from shoplake.plans.common import GOLD, latest, table
 from shoplake.schema import SERVING_TABLE
 
@@ -23,8 +24,7 @@ def brand_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
         money_sum("total_revenue").alias("revenue"),
         F.sum("total_purchases").alias("purchases"),
         F.count_distinct("product_id").alias("products"))
-    order = Window.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("brand"))
-    return per_brand.withColumn("rank", F.row_number().over(order).cast("int"))
+    return add_rank(per_brand, F.desc_nulls_last("revenue"), F.asc_nulls_last("brand"))
 
 
 BRAND_REVENUE_RANKING_SQL = """
