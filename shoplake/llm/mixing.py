@@ -88,18 +88,21 @@ def mix(docs: DataFrame, max_repeats: float = MAX_REPEATS, id_col: str = "doc_id
             .join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("at") == F.col("last")))
             .withColumn("sum", F.sum("tokens").over(inside)).where(F.col("sum") <= F.col("left"))
             .groupBy("of").agg(F.max("key").alias("cut")))
-    plan = (budget.select("of", "full")
-            .join(ends.select(F.col("of").alias("end_of"), "last"), F.col("of").eqNullSafe(F.col("end_of")),
-                  "left")
-            .join(cuts.select(F.col("of").alias("cut_of"), "cut"), F.col("of").eqNullSafe(F.col("cut_of")),
-                  "left").select("of", "full", "last", "cut"))
-    once_more = (_block("key") < F.col("last")) | (
-        (_block("key") == F.col("last")) & (F.col("key") <= F.col("cut")))
-    uses = F.col("full") + F.coalesce(once_more, F.lit(False)).cast("long")
+    # One row for each source and block: the last key that is used once more.
+    plan = (blocks.select("source", F.col("block").alias("at"))
+            .join(budget.select("of", "full"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+            .join(ends.select("of", "last"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+            .join(cuts, F.col("source").eqNullSafe(F.col("of")), "left")
+            .select(F.col("source").alias("of"), "at", "full",
+                    F.when(F.col("at") < F.col("last"), F.lit(2 ** 63 - 1))
+                    .when(F.col("at") == F.col("last"), F.col("cut")).alias("upto")))
+    uses = F.col("full") + F.coalesce(F.col("key") <= F.col("upto"), F.lit(False)).cast("long")
     kept = [c for c in docs.columns if c != "uses"]
+    # The documents of a large source meet the plan in many tasks, one block at a time.
     return (docs.select(F.struct(*[docs[c] for c in kept]).alias("doc"),
                         docs[source_col].alias("source"), order.alias("key"))
-            .join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("block", _block("key"))
+            .join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
             .select("doc.*", uses.alias("uses")))
 
 
