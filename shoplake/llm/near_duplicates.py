@@ -13,7 +13,11 @@ pairs.  The trees together find a pair of similarity 0.85 with a
 probability above 0.99; groups of many copies are linked many times over.
 
 Where texts are so alike that their tokens don't tell them apart, a node
-is cut into blocks that share one text, which ties the blocks together.
+stays large.  It is first cut into blocks that share one text, which ties
+most near copies together at little cost.  Then every two of its texts that
+are not in one group yet meet in a node of pairs of blocks, so no link
+between groups is missed.  That work grows with the square of the texts
+outside the node's main group.
 
 Texts without words are linked with nothing.  Ids that are NULL take part
 as copies of others only.  Repeated rows are reported each.
@@ -30,7 +34,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected
 from shoplake.llm.shingles import scramble, shingle_sets
-from shoplake.llm.tables import prepare_text, written
+from shoplake.llm.tables import BATCH_ROWS, prepare_text, written
 
 # Texts are linked when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
@@ -80,9 +84,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alike = (sets.where("set_key is not null").groupBy("set_key", "n_shingles")
              .agg(F.min("id").alias("first"), F.first("tokens").alias("tokens")))
     alike = written(alike, "distinct-sets")
-    leaves = small_nodes(alike.where("first is not null").select(F.col("first").alias("id"), "tokens"))
-    links = compare(rows, leaves, similarity)
-    groups = connected(links)
+    leaves, large = small_nodes(alike.where("first is not null").select(F.col("first").alias("id"), "tokens"))
+    if large is None:
+        groups = connected(compare(rows, leaves, similarity))
+    else:
+        links = written(compare(rows, leaves.unionByName(tied_blocks(large)), similarity), "near-links")
+        apart = written(block_pairs(large, connected(links)), "block-pairs")
+        groups = connected(links.unionByName(compare(rows, apart, similarity)))
     return (sets.select("id", "n_shingles", "set_key")
             .join(alike.select("set_key", "n_shingles", "first"), ["set_key", "n_shingles"], "left")
             .join(groups.withColumnRenamed("id", "first"), "first", "left")
@@ -90,8 +98,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
 
 
-def small_nodes(texts: DataFrame) -> DataFrame:
-    """Nodes to compare: ``node`` and ``id``, at most about NODE_TEXTS ids per node."""
+def small_nodes(texts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes to compare (``node``, ``id``) of at most NODE_TEXTS ids, and those that stay larger."""
     first = F.array(*[F.xxhash64(F.lit(t), *[F.col("tokens")[t * FIRST + i] for i in range(FIRST)])
                       for t in range(TREES)])
     level = texts.select("id", F.explode(first).alias("node"))
@@ -103,19 +111,47 @@ def small_nodes(texts: DataFrame) -> DataFrame:
         leaves = small if leaves is None else leaves.unionByName(small)
         large = level.where(F.col("n") > NODE_TEXTS)
         if large.isEmpty():
-            return leaves
+            return leaves, None
         if step < STEPS:
             children = F.array(*[F.xxhash64("node", F.lit(b), *[F.get("tokens", F.pmod(
                 F.xxhash64("node", F.lit(b), F.lit(i)), F.lit(TOKENS)).cast("int"))
                 for i in range(FIRST)]) for b in range(BRANCHES)])
             level = (large.select("node", "id").join(texts, "id")
                      .select("id", F.explode(children).alias("node")).distinct())
+    return leaves, large
+
+
+def tied_blocks(large: DataFrame) -> DataFrame:
+    """Large nodes cut into blocks of about NODE_TEXTS ids, with the smallest id in each."""
     blocks = F.ceil(F.col("n") / NODE_TEXTS)
-    own = F.array(F.pmod(F.xxhash64("id"), blocks))
+    own = F.array(F.pmod(F.xxhash64("node", "id"), blocks))
     every = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    return leaves.unionByName(large.select(
-        "node", "id", F.explode(F.when(F.col("id") == F.col("pivot"), every).otherwise(own)).alias("b"))
-        .select(F.xxhash64("node", "b").alias("node"), "id"))
+    return large.select(
+        "node", "id", F.explode(F.when(F.col("id") == F.col("pivot"), every).otherwise(own)).alias("b")
+    ).select(F.xxhash64("node", "b").alias("node"), "id")
+
+
+def block_pairs(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Nodes of about NODE_TEXTS ids where all texts of a large node meet that ``groups`` leaves apart.
+
+    The texts outside a node's largest group meet each other and that group;
+    the texts within it are linked already.
+    """
+    member = large.select("node", "id").join(groups, "id", "left").select(
+        "node", "id", F.coalesce("root", "id").alias("root"))
+    nodes = (member.groupBy("node", "root").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main"))
+             .where("n > main.n"))
+    half = max(1, NODE_TEXTS // 2)
+    outer = F.ceil((F.col("n") - F.col("main.n")) / half)
+    inner = F.ceil(F.col("main.n") / half)
+    spot, within = F.xxhash64("node", "id"), F.col("root") == F.col("main.root")
+    return (member.join(nodes, "node")
+            .select("node", "id", F.when(within, outer + F.pmod(spot, inner)).otherwise(F.pmod(spot, outer))
+                    .alias("own"), F.when(within, outer).otherwise(outer + inner).alias("met"))
+            .select("node", "id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1)).alias("b"))
+            .where("b != own")
+            .select(F.xxhash64("node", F.least("own", "b"), F.greatest("own", "b")).alias("node"), "id"))
 
 
 def compare(rows: DataFrame, leaves: DataFrame, similarity: int) -> DataFrame:
@@ -128,9 +164,13 @@ def compare(rows: DataFrame, leaves: DataFrame, similarity: int) -> DataFrame:
             found = [s.tobytes() for s in shingle_sets(batch.column(1))]
             nodes = batch.column(2)
             at = np.repeat(np.arange(len(found)), nodes.value_lengths().to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [nodes.flatten(), batch.column(0).take(pa.array(at)),
-                 pa.array([found[i] for i in at], pa.binary())], names=["node", "id", "shingles"])
+            nodes = nodes.flatten()
+            # A text can have very many places, so its copies leave in small batches.
+            for first in range(0, len(at), BATCH_ROWS):
+                part = at[first:first + BATCH_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [nodes.slice(first, len(part)), batch.column(0).take(pa.array(part)),
+                     pa.array([found[i] for i in part], pa.binary())], names=["node", "id", "shingles"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sets = None, [], []

@@ -9,6 +9,7 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -122,6 +123,28 @@ def test_large_nodes_branch_without_losing_groups(spark, monkeypatch):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_large_nodes_keep_links_between_blocks(spark, monkeypatch):
+    # A made-up form and versions of it that are similar to the form only. All share
+    # one node that never gets small, and the form is not its smallest id.
+    monkeypatch.setattr(near_duplicates, "NODE_TEXTS", 10)
+    monkeypatch.setattr(near_duplicates, "STEPS", 0)
+    monkeypatch.setattr(near_duplicates, "_describe", same_tokens(near_duplicates._describe))
+    form = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, form if i == 50 else form + "".join(f" v{i}x{k}" for k in range(24))) for i in range(80)]
+    rows += [(100 + i, f"another{i} text{i} of{i} few{i} words{i}") for i in range(5)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["id"]: r["component_id"] for r in got.collect()} == {i: 0 if i < 80 else i for i, _ in rows}
+
+
+def same_tokens(describe):
+    """``describe`` with the same minwise tokens for every text."""
+    def described(batches):
+        for batch in describe(batches):
+            tokens = pa.array([[7] * near_duplicates.TOKENS] * len(batch), pa.list_(pa.int32()))
+            yield batch.set_column(3, "tokens", tokens)
+    return described
+
+
 def test_components_of_a_chain(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101)]
     got = components.connected(spark.createDataFrame(chain, "a long, b long")).collect()
