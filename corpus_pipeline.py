@@ -17,6 +17,8 @@ from shoplake.llm.tables import numbered, read, written
 
 # Documents that score this much or more are rejected.
 TOXIC = 0.5
+# Column that numbers documents while copies are looked for.
+ROW = "document_row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,8 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    dropped = exact.equal_texts(docs).where("not kept").select("row")
-    return numbered(docs, "row").join(dropped, "row", "left_anti").select(*docs.columns)
+    rows = written(numbered(docs, ROW), "numbered-documents")
+    dropped = exact.equal_texts(rows, row_col=ROW).where("not kept").select(F.col("row").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -35,14 +35,16 @@ def _named(parts: DataFrame, *key: str) -> DataFrame:
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES, row_col: str | None = None) -> DataFrame:
     """One row per input row: row, id, keep_id, group_size, kept and text_sha256.
 
-    ``row`` is the row's number as :func:`shoplake.llm.tables.numbered`
-    gives it.
+    ``row`` is the number in ``row_col``, which differs for all rows, or a new
+    number that tells the rows of this result apart.
     """
     text = lower_ascii(F.coalesce(docs[text_col].cast("string"), F.lit("")))
-    rows = numbered(docs.select(docs[id_col].alias("id"), text.cast("binary").alias("bytes")), "row")
+    columns = [docs[id_col].alias("id"), text.cast("binary").alias("bytes")]
+    rows = docs.select(docs[row_col].alias("row"), *columns) if row_col else numbered(
+        docs.select(*columns), "row")
     last = F.greatest(F.floor((F.octet_length("bytes") - 1) / block_bytes), F.lit(0)).cast("int")
     blocks = rows.select(
         "row", "id", (last + 1).alias("n_blocks"), F.sha2("bytes", 256).alias("sha"),

@@ -187,11 +187,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``spans`` are the maximal byte ranges covered by strings of LENGTH bytes
     that also start elsewhere.  ``kept`` holds the bytes outside them, and
-    is NULL where the text stays as it is.  ``docs`` must be read from files.
+    is NULL where the text stays as it is.
     """
     prepare_text(docs.sparkSession)
-    rows = numbered(docs.select(docs[id_col].alias("id"), F.coalesce(
-        docs[text_col].cast("string"), F.lit("")).alias("text")), "row")
+    rows = written(numbered(docs.select(docs[id_col].alias("id"), F.coalesce(
+        docs[text_col].cast("string"), F.lit("")).alias("text")), "row"), "numbered-texts")
     parse = written(rows.select("row", "text").mapInArrow(
         _parse, "row long, key long, phrase long, start int, n_strings int, again boolean"),
         "parse")

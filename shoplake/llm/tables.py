@@ -58,8 +58,9 @@ def texts(column: pa.Array) -> Iterator[str]:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Add a number that tells repeated rows apart.
 
-    The number follows from the place of a row in its partition.  It is the
-    same each time when ``df`` is read from files.
+    The number follows from the place of a row in its partition, and Spark may
+    deal files to partitions anew in each pass.  Write the result before more
+    than one pass reads the numbers.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
 

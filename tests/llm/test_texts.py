@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import string
@@ -14,9 +15,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplake.llm import (
     bpe, chat, components, exact, licenses, mixing, near_duplicates, neighbours, repeats,
-    token_counts, toxicity)
+    tables, token_counts, toxicity)
 
 SCHEMA = "doc_id long, text string, source string, row long, name string"
 
@@ -167,6 +169,35 @@ def test_repeated_passages(docs, plain):
                    for r in got) == Counter(expected)
 
 
+def test_rows_stay_the_same_when_files_are_dealt_anew(spark, tmp_path, monkeypatch):
+    # Made-up texts in many files; after each table that is written, Spark packs files differently.
+    texts = [" ".join(f"t{i % 30}w{k}" for k in range(60)) + f" end{i % 30}" for i in range(60)]
+    texts += [" ".join(f"single{i}w{k}" for k in range(60)) for i in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(
+        24).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    cost, costs = "spark.sql.files.openCostInBytes", itertools.cycle(["1", "64m"])
+    before = spark.conf.get(cost)
+
+    def written(df, name):
+        result = tables.written(df, name)
+        spark.conf.set(cost, next(costs))
+        return result
+
+    for module in (exact, repeats, corpus_pipeline):
+        monkeypatch.setattr(module, "written", written)
+    try:
+        kept = corpus_pipeline.drop_equal(spark, docs, "")
+        for size in ("1", "64m"):
+            spark.conf.set(cost, size)
+            assert sorted(r["doc_id"] for r in kept.collect()) == list(range(30, 120))
+        left = {r["id"]: r["kept"] for r in repeats.remove_repeats(docs).collect()}
+        assert {i: k if k is None else bytes(k) for i, k in left.items()} == {
+            i: b"" if i < 60 else None for i in range(120)}
+    finally:
+        spark.conf.set(cost, before)
+
+
 def test_licence_places(spark):
     rows = [(1, "Under the MIT License. mit license; CC-BY 4.0"), (2, None), (3, "the mit; a license"),
             (4, "...GNU General Public License"), (5, "gnu general public"), (5, "gnu general public")]
