@@ -9,6 +9,8 @@ to a dictionary of distinct phrases and a parse that lists where they occur.
 A phrase that occurs twice repeats as a whole.  Different phrases of one
 key are put in order string by string, and equal strings meet there.  Only
 such phrases are looked at byte by byte; text that occurs once is not.
+Where a key has very many phrases, as at the edges of a passage that many
+texts share, their strings are dealt out and counted one by one instead.
 
 Texts are UTF-8 bytes and NULL is empty.  Strings never cross texts; they
 may overlap within one.  Texts shorter than LENGTH repeat nothing.  Every
@@ -31,6 +33,8 @@ from shoplake.llm.tables import numbered, prepare_text, utf8, written
 # Length of the strings that must not repeat, and of the grams that trigger phrases.
 LENGTH = 200
 GRAM = 32
+# Most phrases of one key that are compared in one place.
+GROUP_PHRASES = 1000
 
 
 def totals(data: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +162,29 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield spans(common(group))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every string of the phrases."""
+    powers = Powers()
+    for batch in batches:
+        hashes = [string_hashes(*totals(np.frombuffer(text, np.uint8), powers), LENGTH)
+                  for text in batch.column(4).to_pylist()]
+        phrase = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+        start = np.concatenate([np.arange(len(h)) for h in hashes]) + batch.column(2).to_numpy()[phrase]
+        key, row, whole = (batch.column(i).take(pa.array(phrase)) for i in (0, 1, 3))
+        yield pa.RecordBatch.from_arrays(
+            [key, pa.array(np.concatenate(hashes).view(np.int64)), row, pa.array(start.astype(np.int64)), whole],
+            names=["key", "string", "row", "from", "whole"])
+
+
+def _counted(phrases: DataFrame) -> DataFrame:
+    """What :func:`_meet` finds, from strings counted across tasks."""
+    strings = phrases.mapInArrow(_strings, "key long, string long, row long, `from` long, whole boolean")
+    again = (strings.groupBy("key", "string").agg(F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("key", "string"))
+    return (strings.where("not whole").join(again, ["key", "string"])
+            .select("row", "from", (F.col("from") + LENGTH).alias("to")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the ranges of each text and remove them."""
     for batch in batches:
@@ -203,9 +230,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("seen"),
         F.max("n_strings").alias("n_strings"), F.max("again").alias("again"))
     several = (dictionary.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
-               .where("n > 1 or again").select("key"))
+               .where("n > 1 or again").select("key", (F.col("n") > GROUP_PHRASES).alias("many")))
     wanted = dictionary.join(several, "key").groupBy(F.col("seen.row").alias("row")).agg(
-        F.collect_list(F.struct("key", "seen.start", "n_strings", (F.col("n") > 1).alias("whole")))
+        F.collect_list(F.struct("key", "seen.start", "n_strings", (F.col("n") > 1).alias("whole"), "many"))
         .alias("wanted"))
     whole = (parse.join(dictionary.where("n > 1").select("key", "phrase"), ["key", "phrase"])
              .select("row", F.col("start").cast("long").alias("from"),
@@ -219,11 +246,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "row", "id", F.octet_length("text").cast("long").alias("n_bytes"),
         F.sha2("text", 256).alias("sha"), F.when(marked, F.col("text").cast("binary")).alias("text"),
         "wanted", "whole"), "marked-texts")
-    parts = (texts.where("wanted is not null").select("row", "text", "wanted")
-             .mapInArrow(_phrase_texts, "key long, row long, start int, whole boolean, bytes binary")
-             .repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_meet, "row long, `from` long, `to` long")
-             .groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("part")))
+
+    def listed(many: bool) -> DataFrame:
+        chosen = texts.select("row", "text", F.filter("wanted", lambda p: p["many"] == many).alias("wanted"))
+        return chosen.where(F.size("wanted") > 0).mapInArrow(
+            _phrase_texts, "key long, row long, start int, whole boolean, bytes binary")
+
+    parts = (listed(False).repartition("key").sortWithinPartitions("key")
+             .mapInArrow(_meet, "row long, `from` long, `to` long"))
+    if not texts.where(F.exists("wanted", lambda p: p["many"])).isEmpty():
+        parts = parts.unionByName(_counted(listed(True)))
+    parts = parts.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("part"))
     none = F.array().cast("array<struct<from:long,to:long>>")
     return texts.drop("wanted").join(parts, "row", "left").select(
         "id", "n_bytes", "sha", "text",

@@ -153,6 +153,30 @@ def test_components_of_a_chain(spark):
     assert {r["id"]: r["root"] for r in got} == {**{i: 0 for i in range(1, 61)}, 101: 100}
 
 
+def test_repeated_passages_of_many_texts_are_not_met_in_one_place(spark, monkeypatch):
+    # Made-up notice that many texts share, each with words of its own around it.
+    monkeypatch.setattr(repeats, "GROUP_PHRASES", 10, raising=False)
+    meet = repeats._meet
+
+    def few(batches):
+        met = Counter()
+        def counted():
+            for batch in batches:
+                met.update(batch.column(0).to_pylist())
+                assert max(met.values(), default=0) <= 10
+                yield batch
+        yield from meet(counted())
+
+    monkeypatch.setattr(repeats, "_meet", few)
+    rng = random.Random(8)
+    own = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(120)]
+    notice = "".join(rng.choices("ijklmnop ", k=500))
+    rows = [(i, own[2 * i] + "<" + notice + ">" + own[2 * i + 1]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    test_repeated_passages(docs, plain)
+
+
 def test_repeated_passages(docs, plain):
     seen = Counter(t.encode()[i:i + 200] for _, t in plain for i in range(len(t.encode()) - 199))
     expected = []
