@@ -17,6 +17,8 @@ from shoplake.llm.tables import numbered, read, written
 
 # Documents that score this much or more are rejected.
 TOXIC = 0.5
+# Documents are near duplicates when they share this percentage of their shingles or more.
+SIMILAR = 80
 # Column that numbers documents while copies are looked for.
 ROW = "document_row"
 
@@ -36,7 +38,8 @@ def drop_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates; those without id stay."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
+    dropped = near_duplicates.near_duplicates(docs, similarity=SIMILAR).where("not kept").select(
+        F.col("id").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -116,6 +116,14 @@ def test_near_duplicates(docs, plain):
         i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_corpus_keeps_one_of_texts_that_are_similar_by_four_fifths(spark):
+    # Made-up texts: the second shares 82 % of its shingles with the first, the third 78 %.
+    form = " ".join(f"w{i}" for i in range(204))
+    rows = [(i, form + "".join(f" v{i}x{k}" for k in range(n))) for i, n in enumerate((0, 44, 56))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_similar(spark, docs, "").collect()) == [0, 2]
+
+
 def test_large_nodes_branch_without_losing_groups(spark, monkeypatch):
     # Made-up near copies of one text, more than a node may hold.
     monkeypatch.setattr(near_duplicates, "NODE_TEXTS", 20)
