@@ -37,10 +37,14 @@ def drop_equal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; those without id stay."""
-    dropped = near_duplicates.near_duplicates(docs, similarity=SIMILAR).where("not kept").select(
-        F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of the smallest id of each group of near duplicates."""
+    rows = written(numbered(docs, ROW), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows, id_col=ROW, similarity=SIMILAR).select(
+        F.col("id").alias(ROW), "component_id")
+    kept = (rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+            .select(f"first.{ROW}"))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -124,6 +124,15 @@ def test_corpus_keeps_one_of_texts_that_are_similar_by_four_fifths(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_similar(spark, docs, "").collect()) == [0, 2]
 
 
+def test_corpus_keeps_other_texts_of_a_repeated_id(spark):
+    # Made-up texts: id 2 stands for a near copy of the first text and for a text of its own.
+    form = " ".join(f"w{i}" for i in range(100))
+    rows = [(2, form + " more"), (2, "a text of its own"), (1, form), (None, form + " again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in corpus_pipeline.drop_similar(spark, docs, "").collect()) == [
+        (1, form), (2, "a text of its own")]
+
+
 def test_large_nodes_branch_without_losing_groups(spark, monkeypatch):
     # Made-up near copies of one text, more than a node may hold.
     monkeypatch.setattr(near_duplicates, "NODE_TEXTS", 20)
