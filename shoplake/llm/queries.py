@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    bpe, exact, licenses, mixing, near_duplicates, neighbours, repeats, token_counts,
-    toxicity)
+    bpe, clusters, codes, exact, licenses, mixing, near_duplicates, neighbours, repeats,
+    token_counts, toxicity)
 from shoplake.llm.tables import read
 
 # Texts of more tokens than this don't fit the shortest training context.
@@ -83,6 +83,16 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, among 16 centroids."""
+    return clusters.cluster(read(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding compressed to four bytes, and what that costs in precision."""
+    return codes.compress(read(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near duplicates and whether it stays."""
     return near_duplicates.near_duplicates(read(spark, root, "documents")).withColumnRenamed(
