@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    bpe, clusters, codes, exact, licenses, mixing, near_duplicates, neighbours, repeats,
-    token_counts, toxicity)
+    bpe, clusters, codes, exact, licenses, mixing, near_duplicates, neighbours, passages,
+    repeats, token_counts, toxicity)
 from shoplake.llm.tables import read
 
 # Texts of more tokens than this don't fit the shortest training context.
@@ -99,6 +99,13 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
         "id", "doc_id")
 
 
+def documents_without_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return passages.remove_passages(read(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", length.alias("n_removed"), "kept_sha256")
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])

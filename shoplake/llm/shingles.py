@@ -42,9 +42,12 @@ class Powers:
         return self.up[:n], self.down[:n]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers
+def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers, lower: bool = True
                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased, cut at white space), and word counts per text."""
+    """Hashes of all words (cut at white space), and word counts per text.
+
+    Words that differ only in the case of A-Z are equal unless ``lower`` is off.
+    """
     up, down = powers.upto(len(data) + 1)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SPACE[data]
@@ -55,7 +58,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, powers: Powers
     ends[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER[data].astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
+    letters = _LOWER[data] if lower else data
+    np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
     hashes = scramble((total[end] - total[start]) * down[start])
     return hashes, np.diff(np.searchsorted(start, offsets))
 
