@@ -1,11 +1,12 @@
-"""Recency, frequency and monetary (RFM) scores of buyers."""
+"""Profiles of shoppers, and recency, frequency and monetary (RFM) scores of buyers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import to_cents
+from shoplake.functions import main_category, to_cents, utc_date
+from shoplake.operators.metrics import type_count
 from shoplake.operators.quantiles import exact_quantiles
 from shoplake.session import cut_lineage
 
@@ -57,3 +58,42 @@ def rfm_segments(events: DataFrame) -> DataFrame:
     return scored.withColumn("segment", F.concat(
         F.col("r_score").cast("string"), F.col("f_score").cast("string"),
         F.col("m_score").cast("string")))
+
+
+def customer_profiles(events: DataFrame) -> DataFrame:
+    """One current profile per user: activity, spend and favourites.
+
+    Every event is listed under its day, session, main category and brand.
+    One aggregation counts what a user has of each, and a second one reads
+    the profile from these counts: how many there are, and which is the
+    commonest (ties: the first in code-point order).  So the events are read
+    once, and a crawler-like user shrinks in each task before moving.
+    """
+    facts = {"day": utc_date("event_time").cast("string"), "session": F.col("user_session"),
+             "category": main_category("category_code"), "brand": F.col("brand")}
+    listed = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in facts.items()]))
+    bought = F.col("event_type") == "purchase"
+    counts = (events.select("user_id", "event_time", "event_type", "price", listed.alias("fact"))
+              .where(F.col("fact.value").isNotNull())
+              .groupBy("user_id", "fact.kind", "fact.value").agg(
+                  F.count(F.lit(1)).alias("n"), F.min("event_time").alias("first"),
+                  F.max("event_time").alias("last"), type_count("purchase").alias("purchases"),
+                  F.sum(F.when(bought, to_cents("price"))).alias("spend"),
+                  F.max(F.when(bought, F.col("event_time"))).alias("last_purchase")))
+
+    def of(kind: str, value: F.Column) -> F.Column:
+        return F.when(F.col("kind") == kind, value)
+
+    def favourite(kind: str) -> F.Column:
+        return F.min(of(kind, F.struct((-F.col("n")).alias("n"), "value")))["value"]
+
+    buying_day = F.when((F.col("kind") == "day") & (F.col("purchases") > 0), F.col("value").cast("date"))
+    between = F.try_divide(F.datediff(F.max(buying_day), F.min(buying_day)).cast("double"),
+                           F.count(buying_day) - 1)
+    return counts.groupBy("user_id").agg(
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+        F.count(of("day", F.lit(1))).alias("active_days"), F.count(of("session", F.lit(1))).alias("sessions"),
+        F.sum(of("day", F.col("purchases"))).alias("purchases"),
+        F.coalesce(F.sum(of("day", F.col("spend"))).cast("double"), F.lit(0.0)).alias("spend"),
+        F.max("last_purchase").alias("last_purchase"), between.alias("days_between_purchases"),
+        favourite("category").alias("favourite_category"), favourite("brand").alias("favourite_brand"))

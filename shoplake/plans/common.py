@@ -2,8 +2,9 @@
 
 Every report takes ``(spark, root)``, where ``root`` is a folder holding the
 tables as ``<name>.parquet``: ``shop_events`` (raw, Bronze),
-``silver_events`` (Silver), ``metrics_history`` (Gold) and
-``landing_lines`` (raw landed CSV lines).  Reports that need a day default
+``silver_events`` (Silver), ``metrics_history`` (Gold),
+``landing_lines`` (raw landed CSV lines) and ``shopper_events`` (Silver rows of
+shoppers who come back often).  Reports that need a day default
 to the latest day present in their input.
 
 The ``*_SQL`` constants next to each report state, in DuckDB SQL over the
@@ -24,6 +25,7 @@ RAW = "shop_events"
 SILVER = "silver_events"
 GOLD = "metrics_history"
 LANDING = "landing_lines"
+SHOPPERS = "shopper_events"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pytest
 
 from shoplake.session import build_session
 
-TABLES = ["shop_events", "silver_events", "metrics_history", "landing_lines"]
+TABLES = ["shop_events", "silver_events", "metrics_history", "landing_lines", "shopper_events"]
 
 
 def data_root() -> str:

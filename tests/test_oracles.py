@@ -13,6 +13,7 @@ from shoplake.plans import gold_reports as G
 from shoplake.plans import jobs as J
 from shoplake.plans import landing_reports as L
 from shoplake.plans import raw_reports as R
+from shoplake.plans import shopper_reports as P
 from shoplake.plans import silver_reports as S
 
 CASES = {
@@ -72,6 +73,12 @@ CASES = {
     "cart_abandonment": (S.cart_abandonment, S.CART_ABANDONMENT_SQL),
     "hourly_funnel": (S.hourly_funnel, S.HOURLY_FUNNEL_SQL),
     "sessions_by_length": (S.sessions_by_length, S.SESSIONS_BY_LENGTH_SQL),
+    "product_catalog": (P.product_catalog, P.PRODUCT_CATALOG_SQL),
+    "category_tree_totals": (P.category_tree_totals, P.CATEGORY_TREE_TOTALS_SQL),
+    "price_history": (P.price_history, P.PRICE_HISTORY_SQL),
+    "ordered_funnel": (P.ordered_funnel, P.ORDERED_FUNNEL_SQL),
+    "purchase_attribution": (P.purchase_attribution, P.PURCHASE_ATTRIBUTION_SQL),
+    "customer_profile": (P.customer_profile, P.CUSTOMER_PROFILE_SQL),
 }
 
 
