@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,9 @@ from conftest import multiset
 from shoplake.plans import layers
 from shoplake.schema import EVENT_COLUMNS
 from shoplake.sources import landing
-from shoplake.streaming import aggregates, ingest, landing_stream
+from shoplake.sources.gold import read_gold
+from shoplake.sources.serving import ServingTarget, scan_serving
+from shoplake.streaming import aggregates, gold, ingest, landing_stream, unique, visits
 
 HEADER = ",".join(EVENT_COLUMNS)
 # Made-up landed files; the third holds a row two days late and a bad time.
@@ -101,3 +104,76 @@ def test_landing_stream_equals_batch_parse(spark, scratch):
     lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     batch, _ = landing.bind_lines(lines)
     assert multiset(streamed.select(batch.columns).collect()) == multiset(batch.collect())
+
+
+def test_visits_span_files_and_restarts(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "visits"), os.path.join(scratch, "ckpt")
+    for name in sorted(FILES):
+        land(landing_dir, [name])
+        run(visits.start_visits(spark, landing_dir, out, ckpt))
+    batch_dir = os.path.join(scratch, "batch")
+    layers.bronze_to_silver(spark, landing_dir, batch_dir)
+    batch = visits.finished(visits.build_visits(spark.read.parquet(batch_dir)))
+    got = visits.current_visits(spark, out, ckpt)
+    assert multiset(got.collect()) == multiset(batch.collect())
+    assert sorted((r["user_id"], str(r["visit_start"]), str(r["visit_end"]), r["events"], r["purchases"], r["revenue"])
+                  for r in got.collect()) == [
+        # Exactly half an hour between two events doesn't end a visit.
+        (7, "2024-03-01 10:00:00", "2024-03-01 10:30:00", 3, 1, 1.5),
+        (8, "2024-03-02 10:00:00", "2024-03-02 10:00:00", 1, 0, 0.0),
+        (9, "2024-03-01 10:45:00", "2024-03-01 10:45:00", 1, 0, 0.0)]
+
+
+def test_a_late_row_joins_visits_and_later_ones_are_closed(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "visits"), os.path.join(scratch, "ckpt")
+    # Made-up rows: the second file joins the visits of the first, the third closes them, the fourth is too late.
+    times = [["2024-03-01 10:00:00", "2024-03-01 10:50:00"], ["2024-03-01 10:25:00"], ["2024-03-09 10:00:00"],
+             ["2024-03-01 10:00:00"]]
+    late = 0
+    for i, some in enumerate(times):
+        os.makedirs(landing_dir, exist_ok=True)
+        with open(os.path.join(landing_dir, f"events-{i}.csv"), "w") as fh:
+            fh.write("\n".join([HEADER, *(f"{t},view,1,5,a.b,acme,1.50,7,s" for t in some)]) + "\n")
+        query = visits.start_visits(spark, landing_dir, out, ckpt)
+        run(query)
+        late += ingest.rows_too_late(query)
+    assert spark.read.parquet(out).count() == 1 and late == 1
+    assert sorted((str(r["visit_start"]), r["events"]) for r in visits.current_visits(spark, out, ckpt).collect()) == [
+        ("2024-03-01 10:00:00", 3), ("2024-03-09 10:00:00", 1)]
+
+
+def test_events_delivered_again_are_written_once(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "silver"), os.path.join(scratch, "ckpt")
+    land(landing_dir, sorted(FILES))
+    run(unique.start_unique_ingest(spark, landing_dir, out, ckpt))
+    first = ingest.read_stream_silver(spark, out).collect()
+    os.link(os.path.join(landing_dir, sorted(FILES)[0]), os.path.join(landing_dir, "events-2024-03-04-0.csv"))
+    run(unique.start_unique_ingest(spark, landing_dir, out, ckpt))
+    again = ingest.read_stream_silver(spark, out).collect()
+    assert len(first) == 4 and multiset(first) == multiset(again) == Counter(set(multiset(first)))
+
+
+def test_gold_follows_landed_files(spark, scratch):
+    landing_dir = os.path.join(scratch, "landing")
+    silver, out, ckpt = (os.path.join(scratch, d) for d in ("silver", "gold", "ckpt"))
+    target = ServingTarget(table="arrival_test", catalog_path=os.path.join(scratch, "serving"))
+
+    def start():
+        run(gold.start_gold_on_arrival(spark, landing_dir, silver, out, ckpt, target, max_files_per_trigger=1))
+
+    land(landing_dir, sorted(FILES)[:2])
+    start()
+    assert {r["unique_users"] for r in scan_serving(spark, target).collect()} == {1}
+    second = os.path.join(out, "processing_date=2024-03-02")
+    before = {f: os.stat(os.path.join(second, f)).st_mtime_ns for f in os.listdir(second)}
+    # The third file brings a late row of the first day only.
+    land(landing_dir, sorted(FILES)[2:])
+    start()
+    start()
+    assert before == {f: os.stat(os.path.join(second, f)).st_mtime_ns for f in os.listdir(second)}
+    batch = layers.gold_backfill(spark, gold.read_silver(spark, silver), os.path.join(scratch, "again"))
+    assert multiset(read_gold(spark, out).collect()) == multiset(batch.collect())
+    assert sum(r["total_views"] for r in read_gold(spark, out, "2024-03-01", "2024-03-01").collect()) == 3
