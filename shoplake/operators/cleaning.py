@@ -39,11 +39,6 @@ def fill_unknown(df: DataFrame, cols: Iterable[str] = ("category_code", "brand")
     return df.na.fill(value, subset=list(cols))
 
 
-def exclude_value(df: DataFrame, col: str, value: str = UNKNOWN) -> DataFrame:
-    """Remove rows whose ``col`` equals the placeholder exactly (NULLs go too)."""
-    return df.where(F.col(col) != F.lit(value))
-
-
 def drop_duplicates(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:
     """Keep one row per group of rows equal in ``cols`` (all columns by default).
 

@@ -18,13 +18,6 @@ def _offset(week: str, cohort: str) -> F.Column:
     return (F.datediff(F.col(week), F.col(cohort)) / 7).cast("int")
 
 
-def user_cohorts(events: DataFrame) -> DataFrame:
-    """(user_id, cohort_week): the week of each user's earliest event."""
-    return (events.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(F.min("event_time").alias("first_seen"))
-            .select("user_id", week_start("first_seen").alias("cohort_week")))
-
-
 def cohort_retention(events: DataFrame) -> DataFrame:
     """Active users per cohort week and week offset, with the retention rate."""
     active = (events.where(F.col("user_id").isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shoplake.functions import utc_date
 from shoplake.operators.cleaning import (
-    analysis_base, drop_duplicates, enrich, rejection_reason, silver_rejects, to_silver,
+    analysis_frame, rejection_reason, silver_rejects, to_silver,
 )
 from shoplake.operators.metrics import product_metrics
 from shoplake.operators.profiling import missing_counts, null_counts
@@ -232,26 +232,21 @@ def layer_audit(spark: SparkSession, silver_path: str, gold_path: str,
 def clean_for_analysis(raw: DataFrame, report: bool = True) -> DataFrame:
     """Build and persist the analysis frame, reporting what the cleaning did.
 
-    Logs missing values per column before and after cleaning and the
-    number of duplicates removed.  The frame is persisted (memory, spilling
-    to disk) so later summaries reuse it; lost blocks are recomputed.  The
-    raw profile and the row count before deduplication are observed during
-    the one pass that materialises the frame, so the raw events are read
-    once.
+    The frame is persisted (memory, spilling to disk) under the very plan
+    that summaries of the same events use, so Spark answers them from it until
+    it is unpersisted; lost blocks are recomputed.  With ``report``, missing
+    values per column before and after cleaning and the number of duplicates
+    are logged: one pass over the raw events besides the one that fills the
+    frame.
     """
-    events = raw.select(*EVENT_COLUMNS)
-    checked, count = _rows("rows_checked")
-    raw_profile = Observation("raw_missing")
-    if report:
-        events = events.observe(raw_profile, *missing_counts(events))
-    base = analysis_base(events).observe(checked, count)
-    frame = enrich(drop_duplicates(base)).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = analysis_frame(raw).persist(StorageLevel.MEMORY_AND_DISK)
     if report:
+        events = raw.select(*EVENT_COLUMNS)
+        before = events.agg(*missing_counts(events), F.count("user_session").alias("rows_checked")).first().asDict()
         rows = frame.count()
-        duplicates = int(checked.get["rows"]) - rows
         after = null_counts(frame.select(*EVENT_COLUMNS), "clean").collect()
-        log.info("analysis frame: %d rows, %d duplicates removed", rows, duplicates)
-        log.info("missing values before: %s", dict(raw_profile.get))
+        log.info("analysis frame: %d rows, %d duplicates removed", rows, before.pop("rows_checked") - rows)
+        log.info("missing values before: %s", before)
         log.info("missing values after: %s", {r["column"]: r["nulls"] for r in after})
     return frame
 

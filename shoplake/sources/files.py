@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.schema import EVENT_COLUMNS, RAW_TYPES
 from shoplake.sources.landing import header_names
@@ -44,50 +49,53 @@ def source_name(path_col: str = "_metadata.file_path") -> F.Column:
     return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
 
 
-def _is_header(values: F.Column) -> F.Column:
-    """Whether a row names the event columns, save one that a byte-order mark may hide."""
-    named = F.array_intersect(values, F.array(*[F.lit(c) for c in EVENT_COLUMNS]))
-    return F.size(named) >= len(EVENT_COLUMNS) - 1
+def _plain(uri: str) -> str:
+    """A file's address as readers take it; ``file:///a%20b`` and ``file:/a%20b`` are the same file."""
+    return re.sub("^file:/+", "file:/", unquote(uri))
+
+
+def _headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of each header: one pass over the text that keeps a line per file."""
+    text = spark.read.text(path)
+    line = F.regexp_replace(F.regexp_replace("value", "\r$", ""), "^\ufeff", "")
+    named = F.size(F.array_intersect(header_names(line), F.array(*[F.lit(c) for c in EVENT_COLUMNS])))
+    found = (text.where((F.col("_metadata.file_block_start") == 0) & F.col("value").contains("event_t"))
+             .select(F.col("_metadata.file_path").alias("file"), header_names(line).alias("names"), named.alias("n"))
+             .where("n > 1").groupBy("file").agg(F.max(F.struct("n", "names")).alias("header")).collect())
+    lacking = [f"{r['file']} has {r['header']['names']}" for r in found if r["header"]["n"] < len(EVENT_COLUMNS)]
+    headed = {_plain(r["file"]): tuple(r["header"]["names"]) for r in found}
+    others = [f for f in map(_plain, text.inputFiles()) if f not in headed]
+    if others and not spark.read.text(others).isEmpty():
+        lacking.append(f"no header in one of {others[:20]}")
+    if lacking or not headed:
+        raise ValueError(f"raw events lack columns: {'; '.join(lacking[:20]) or path}")
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file, names in headed.items():
+        files.setdefault(names, []).append(file)
+    return files
 
 
 def csv_scan(spark: SparkSession, path: str, with_source_file: bool = True) -> DataFrame:
     """Read headed CSV files of raw events, binding each file's columns by its own header.
 
-    Files of one folder may order their columns differently.  A scan of the
-    text finds the header of every file; rows then meet their file's header
-    in a join, and columns are taken by name and cast.  A file whose header
-    lacks an event column raises ``ValueError``.  ``source_file`` records
-    the landing folder and file of each row unless the file has such a
-    column itself.  An empty field, quoted or not, is NULL.
+    Files of one folder may order their columns differently.  Headers are
+    looked up first, in one pass that only names and paths leave; then the
+    files of each order are read with their own schema, in one pass over all
+    data.  A file whose header lacks an event column raises ``ValueError``.
+    ``source_file`` records the landing folder and file of each row unless
+    the file has such a column itself.  An empty field, quoted or not, is NULL.
     """
-    file = F.col("_metadata.file_path").alias("file")
-    first = F.col("_metadata.file_block_start") == 0
-    line = F.regexp_replace(F.regexp_replace("value", "\r$", ""), "^\ufeff", "")
-    named = F.size(F.array_intersect(header_names(line), F.array(*[F.lit(c) for c in EVENT_COLUMNS])))
-    text = spark.read.text(path)
-    headers = (text.where(first & F.col("value").contains("event_t"))
-               .select(file, header_names(line).alias("names"), named.alias("n")).where("n > 1")
-               .groupBy("file").agg(F.max(F.struct("n", "names")).alias("header")))
-    found = headers.agg(F.min("header.n"), F.max(F.size("header.names"))).first()
-    if found[0] is None or found[0] < len(EVENT_COLUMNS):
-        lacking = headers.where(F.col("header.n") < len(EVENT_COLUMNS)).limit(20).collect()
-        detail = "; ".join(f"{r['file']} has {r['header']['names']}" for r in lacking)
-        raise ValueError(f"raw events lack columns: {detail or path}")
-
-    columns = [f"_c{i}" for i in range(found[1])]
-    rows = (spark.read.schema(", ".join(f"{c} string" for c in columns))
-            .option("quote", '"').option("escape", '"').csv(path)
-            .select(file, source_name().alias("path"), F.array(*columns).alias("values")))
-    rows = (rows.where(~_is_header(F.col("values")))
-            .join(headers.select("file", F.col("header.names").alias("names")), "file", "left"))
-
-    def field(name: str) -> F.Column:
-        return F.get("values", F.array_position("names", F.lit(name)).cast("int") - 1)
-
-    checked = F.when(F.col("names").isNull(), F.raise_error(F.concat(F.lit("no header in "), "file")))
-    events = [F.coalesce(checked.cast("string"), field(c)).alias(c) for c in EVENT_COLUMNS]
-    source = [F.coalesce(field("source_file"), "path").alias("source_file")] if with_source_file else []
-    return bind_raw_columns(rows.select(*events, *source))
+    parts = []
+    for names, files in _headers(spark, path).items():
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
+                .csv(files))
+        wanted = [F.nullif(F.col(f"_{names.index(c)}"), F.lit("")).alias(c) for c in EVENT_COLUMNS]
+        if with_source_file:
+            own = F.col(f"_{names.index('source_file')}") if "source_file" in names else F.lit(None)
+            wanted.append(F.coalesce(own, source_name()).alias("source_file"))
+        parts.append(rows.select(*wanted))
+    return bind_raw_columns(reduce(DataFrame.unionByName, parts))
 
 
 def read_events(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ from conftest import table_dir
 from shoplake.plans import gold_reports, raw_reports, silver_reports
 from shoplake.plans.layers import silver_day
 from shoplake.operators.recommend import recommend_products
+from shoplake.schema import EVENT_COLUMNS
+from shoplake.sources.files import csv_scan
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -52,3 +54,27 @@ def test_recommendation_top_n_is_limited_before_the_shuffle(spark):
     events = spark.read.parquet(os.path.join(table_dir("sf0.001"), "silver_events.parquet"))
     text = plan(recommend_products(events))
     assert "WindowGroupLimit" in text
+
+
+def test_landed_csv_is_read_once_after_its_headers(spark, scratch):
+    names = list(EVENT_COLUMNS)
+    for i, order in enumerate((names, names, names[::-1])):
+        with open(os.path.join(scratch, f"events-{i}.csv"), "w") as fh:
+            fh.write(",".join(order) + "\n" + ",".join("1" for _ in order) + "\n")
+    rows = csv_scan(spark, scratch)
+    text = plan(rows)
+    # One scan for each order of columns, over its own files, and nothing to join.
+    assert text.count("FileScan csv") == 2 and "FileScan text" not in text and "Join" not in text
+    assert rows.count() == 3
+
+
+def test_summaries_read_the_persisted_analysis_frame(spark):
+    folder = table_dir("sf0.001")
+    frame = raw_reports.clean_for_analysis(spark, folder)
+    try:
+        for report in (raw_reports.funnel_rates, raw_reports.events_per_day, raw_reports.top_brands):
+            text = plan(report(spark, folder))
+            assert "InMemoryTableScan" in text
+    finally:
+        frame.unpersist()
+    assert "InMemoryTableScan" not in plan(raw_reports.funnel_rates(spark, folder))
