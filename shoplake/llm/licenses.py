@@ -19,7 +19,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.tables import numbered, written
+from shoplake.llm.tables import lower_ascii, numbered, written
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -60,7 +60,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     vocabulary = sorted({w for _, words, _, _ in templates for w in words})
     number = F.create_map(*[F.lit(x) for i, w in enumerate(vocabulary) for x in (w, i)])
 
-    words = F.split(F.lower(F.coalesce(docs[text_col].cast("string"), F.lit(""))), SEPARATORS)
+    words = F.split(lower_ascii(F.coalesce(docs[text_col].cast("string"), F.lit(""))), SEPARATORS)
     rows = numbered(docs.select(docs[id_col].alias("id"), words.alias("words")), "row")
     lead = (F.element_at("words", 1) == "").cast("int")
     tail = ((F.size("words") > 1) & (F.element_at("words", -1) == "")).cast("int")
