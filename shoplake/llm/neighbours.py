@@ -3,8 +3,10 @@
 Vectors are dealt to shards by a hash of their values.  Each shard builds a
 directed graph: a greedy search proposes neighbours for every vector, and
 pruning keeps a neighbour only if no kept one is clearly nearer to it, so
-that edges lead into different directions.  A query walks the graph of
-every shard with a beam of best vectors, and the best of all shards remain.
+that edges lead into different directions.  Edges follow the directions of
+vectors, whatever their lengths.  A query walks the graph of every shard from
+a few places and its longest vectors, with a beam of best inner products, and
+the best of all shards remain.
 
 A shard's rows arrive sorted, vectors before queries, so a task holds one
 shard and a batch of queries.  A vector shared by many rows enters the
@@ -30,6 +32,8 @@ from shoplake.llm.tables import prepare
 SHARD_ROWS = 10_000
 DEGREE = 32
 BEAM = 96
+# Longest vectors of a shard where each walk begins besides a few random ones.
+LONGEST = 32
 # A neighbour is dropped if a kept one is nearer to it by this factor.
 RELAXED = 1.2
 # Vectors or queries that walk a graph side by side.
@@ -54,6 +58,12 @@ class Graph:
             self._connect(batch, self.walk(points[batch])[0])
             done += len(batch)
 
+    def measure_by(self, vectors: np.ndarray) -> None:
+        """Let walks look for the largest inner product with ``vectors`` instead of the points."""
+        self.points = vectors.astype(np.float32)
+        longest = np.argsort(-(vectors.astype(np.float64) ** 2).sum(axis=1), kind="stable")[:LONGEST]
+        self.entry = np.union1d(self.entry, longest)
+
     def walk(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the best vectors met by each query (-1: none)."""
         n, rows = len(queries), np.arange(len(queries))[:, None]
@@ -137,16 +147,13 @@ class Shard:
         order = np.lexsort((ids, group.ravel()))
         self.ids, self.count = ids[order], np.bincount(group.ravel())
         self.start = np.cumsum(self.count) - self.count
-        # One more component gives all vectors the same length.  Queries have
-        # 0 there, so the nearest vector is the one of largest inner product.
-        norms = (self.vectors.astype(np.float64) ** 2).sum(axis=1)
-        more = np.sqrt(np.maximum(norms.max() - norms, 0))
-        self.graph = Graph(np.hstack([self.vectors, more[:, None]]).astype(np.float32))
+        lengths = np.sqrt((self.vectors.astype(np.float64) ** 2).sum(axis=1))
+        self.graph = Graph((self.vectors / lengths[:, None]).astype(np.float32))
+        self.graph.measure_by(self.vectors)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
         """(query id, vector id, score) of up to ``k`` nearest vectors for each query."""
-        wide = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
-        found, _ = self.graph.walk(wide)
+        found, _ = self.graph.walk(queries.astype(np.float32))
         scores = np.einsum("qkd,qd->qk", self.vectors[found].astype(np.float64),
                            queries.astype(np.float64))
         scores[found < 0] = -np.inf

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shoplake.llm import clusters, codes
+from shoplake.llm import clusters, codes, neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int, cluster string, id string"
 
@@ -123,3 +123,21 @@ def test_vectors_too_large_for_exact_sums_are_refused(spark):
     rows = spark.createDataFrame([(1, [1e9] * 64)], "vec_id long, embedding array<double>")
     with pytest.raises(ValueError, match="too large"):
         clusters.cluster(rows)
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.05, 0.3])
+def test_nearest_of_uneven_lengths(spread):
+    # Random directions are the hardest case: no vector is clearly nearer than the others.
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(4000, 64))
+    points *= np.maximum(1 + spread * rng.normal(size=(4000, 1)), 0.05) / np.linalg.norm(points, axis=1)[:, None]
+    points = points.astype(np.float32)
+    hits, queries = 0, np.arange(0, 4000, 40)
+    found = defaultdict(set)
+    for q, i, _ in neighbours.Shard(np.arange(4000), points).search(queries, points[queries], 20):
+        found[q].add(i)
+    for q in queries:
+        score = points.astype(float) @ points[q].astype(float)
+        score[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-score)[:20]))
+    assert hits >= 0.93 * 20 * len(queries)
