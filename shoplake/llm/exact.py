@@ -50,12 +50,14 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "row", "id", (last + 1).alias("n_blocks"), F.sha2("bytes", 256).alias("sha"),
         F.posexplode(F.transform(F.sequence(F.lit(0), last), lambda i: F.substring(
             F.col("bytes"), i * block_bytes + 1, F.lit(block_bytes)))).alias("at", "block"))
-    blocks = written(blocks.withColumn("sha", F.when(F.col("at") == 0, F.col("sha"))), "text-blocks")
+    # Texts are cut anew for the names and for the join: storing all blocks would take a copy of the corpus.
+    # Row numbers come from one of these passes only.
+    blocks = blocks.withColumn("sha", F.when(F.col("at") == 0, F.col("sha")))
 
     parts = written(_named(blocks, "block").select("row", "id", "n_blocks", "sha", "at", "name"),
                     "block-names")
     whole = parts.where("n_blocks = 1")
-    longest = blocks.agg(F.max("n_blocks")).first()[0] or 1
+    longest = parts.agg(F.max("n_blocks")).first()[0] or 1
     parts, covered = parts.where("n_blocks > 1"), 1
     while covered < longest:
         covered *= 2
