@@ -7,14 +7,21 @@ phrases of the same key, wherever they stand.  The corpus is thus reduced
 to a dictionary of distinct phrases and a parse that lists where they occur.
 
 A phrase that occurs twice repeats as a whole.  Different phrases of one
-key are put in order string by string, and equal strings meet there.  Only
-such phrases are looked at byte by byte; text that occurs once is not.
-Where a key has very many phrases, as at the edges of a passage that many
-texts share, their strings are dealt out and counted one by one instead.
+key may still share strings.  Equal strings lie alike around their trigger,
+so each phrase is cut into cells: up to STEP strings that start side by
+side, seen from the trigger.  All strings of a cell have a core in common
+and differ only in the few bytes around it, which fit into one number.
+Cells that occur twice repeat as a whole; only where one core has several
+surroundings are single strings counted.  At every level Spark counts equal
+values, so no group of phrases ever meets in one task, however many texts
+share a passage.  Text that occurs once is not looked at byte by byte.
 
 Texts are UTF-8 bytes and NULL is empty.  Strings never cross texts; they
-may overlap within one.  Texts shorter than LENGTH repeat nothing.  Every
-repeated row repeats the other.  Strings are told apart by 64-bit hashes.
+may overlap within one.  Texts shorter than LENGTH repeat nothing, an empty
+table gives an empty result, and very long texts are cut into phrases like
+all others.  Every repeated row repeats the other.  Other columns of the
+input are ignored, whatever their names.  Phrases and cores are told apart
+by two 64-bit hashes each.
 """
 
 from __future__ import annotations
@@ -33,8 +40,11 @@ from shoplake.llm.tables import numbered, prepare_text, utf8, written
 # Length of the strings that must not repeat, and of the grams that trigger phrases.
 LENGTH = 200
 GRAM = 32
-# Most phrases of one key that are compared in one place.
-GROUP_PHRASES = 1000
+# Strings of one cell, and the bytes that they have in common.
+STEP = 8
+CORE = LENGTH - STEP + 1
+CELL = ("key long, core long, top int, bottom int, left long, right long, "
+        "row long, `from` long, whole boolean")
 
 
 def totals(data: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
@@ -110,79 +120,91 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = last
 
 
-def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the phrases listed for each text."""
-    for batch in batches:
-        out = []
-        for row, text, wanted in zip(*map(pa.Array.to_pylist, batch.columns)):
-            for p in wanted:
-                end = p["start"] + p["n_strings"] + LENGTH - 1
-                out.append((p["key"], row, p["start"], p["whole"], text[p["start"]:end]))
-        columns = list(zip(*out)) or [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["key", "row", "start", "whole", "bytes"])
-
+def cells(data: np.ndarray, offsets: np.ndarray, key: np.ndarray, powers: Powers
+          ) -> tuple[np.ndarray, ...]:
+    """The cells of phrases that lie one after the other in ``data``.
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges that phrases of one key have in common with each other."""
-    powers = Powers()
-
-    def common(group: list[tuple]) -> list[tuple[int, int, int]]:
-        if not group:
-            return []
-        hashes = []
-        for _, _, _, text in group:
-            total, down = totals(np.frombuffer(text, np.uint8), powers)
-            hashes.append(string_hashes(total, down, LENGTH))
-        _, which, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again, at, found = count[which] > 1, 0, []
-        for (row, start, whole, _), own in zip(group, hashes):
-            if not whole:
-                flags = np.diff(np.concatenate([[0], again[at:at + len(own)].astype(np.int8), [0]]))
-                found += [(row, start + int(a), start + int(b) + LENGTH - 1) for a, b in
-                          zip(np.flatnonzero(flags == 1), np.flatnonzero(flags == -1))]
-            at += len(own)
-        return found
-
-    def spans(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        columns = list(zip(*found)) or [()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                          names=["row", "from", "to"])
-
-    key, group = None, []
-    for batch in batches:
-        found = []
-        for at, *phrase in zip(*map(pa.Array.to_pylist, batch.columns)):
-            if at != key:
-                found += common(group)
-                key, group = at, []
-            group.append(phrase)
-        yield spans(found)
-    yield spans(common(group))
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every string of the phrases."""
+    Gives phrase number, place of the first string, core hash, the bytes that
+    the first and the last string reach before the core (``top`` and
+    ``bottom``), and the bytes before and after the core as numbers whose
+    lowest byte lies next to the core.
+    """
+    total, down = totals(data, powers)
+    grams = scramble(string_hashes(total, down, GRAM))
+    phrase = np.repeat(np.arange(len(key)), np.diff(offsets))
+    triggers = np.flatnonzero(grams == key[phrase[:len(grams)]])
+    string = np.flatnonzero(np.arange(len(data)) + LENGTH <= offsets[phrase + 1])
+    trigger = triggers[np.searchsorted(triggers, string)]
+    core = trigger - (trigger - string) // STEP * STEP
+    new = np.ones(len(string), bool)
+    new[1:] = (core[1:] != core[:-1]) | (phrase[string[1:]] != phrase[string[:-1]])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(string)) - 1
+    core = core[first]
+    top, bottom = core - string[first], core - string[last]
+    left, right = np.zeros((2, len(core)), np.int64)
+    for k in range(STEP - 1):
+        before, after = k < top, k < STEP - 1 - bottom
+        left[before] |= data[core[before] - 1 - k].astype(np.int64) << 8 * k
+        right[after] |= data[core[after] + CORE + k].astype(np.int64) << 8 * k
+    hashes = scramble((total[core + CORE] - total[core]) * down[core])
+    return phrase[string[first]], string[first], hashes.view(np.int64), top, bottom, left, right
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of the phrases listed for each text."""
     powers = Powers()
-    for batch in batches:
-        hashes = [string_hashes(*totals(np.frombuffer(text, np.uint8), powers), LENGTH)
-                  for text in batch.column(4).to_pylist()]
-        phrase = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        start = np.concatenate([np.arange(len(h)) for h in hashes]) + batch.column(2).to_numpy()[phrase]
-        key, row, whole = (batch.column(i).take(pa.array(phrase)) for i in (0, 1, 3))
-        yield pa.RecordBatch.from_arrays(
-            [key, pa.array(np.concatenate(hashes).view(np.int64)), row, pa.array(start.astype(np.int64)), whole],
-            names=["key", "string", "row", "from", "whole"])
 
+    def cut(listed: list[tuple]) -> pa.RecordBatch:
+        key, row, start, whole, parts = zip(*listed)
+        offsets = np.cumsum([0, *map(len, parts)])
+        key, row, start, whole = map(np.array, (key, row, start, whole))
+        phrase, at, core, top, bottom, left, right = cells(
+            np.frombuffer(b"".join(parts), np.uint8), offsets, key.view(np.uint64), powers)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (
+                key[phrase], core, top.astype(np.int32), bottom.astype(np.int32), left, right, row[phrase],
+                start[phrase] + at - offsets[phrase], whole[phrase])],
+            names=["key", "core", "top", "bottom", "left", "right", "row", "from", "whole"])
 
-def _counted(phrases: DataFrame) -> DataFrame:
-    """What :func:`_meet` finds, from strings counted across tasks."""
-    strings = phrases.mapInArrow(_strings, "key long, string long, row long, `from` long, whole boolean")
-    again = (strings.groupBy("key", "string").agg(F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("key", "string"))
-    return (strings.where("not whole").join(again, ["key", "string"])
-            .select("row", "from", (F.col("from") + LENGTH).alias("to")))
+    for batch in batches:
+        listed, size = [], 0
+        for row, text, wanted in zip(*map(pa.Array.to_pylist, batch.columns)):
+            for p in wanted:
+                part = text[p["start"]:p["start"] + p["n_strings"] + LENGTH - 1]
+                listed.append((p["key"], row, p["start"], p["whole"], part))
+                size += len(part)
+                if size >= BLOCK_BYTES:
+                    yield cut(listed)
+                    listed, size = [], 0
+        if listed:
+            yield cut(listed)
+
+
+def _shared(found: DataFrame) -> DataFrame:
+    """Byte ranges of cells, or of single strings in them, that occur more than once."""
+    core, content = ["key", "core"], ["key", "core", "top", "bottom", "left", "right"]
+    contents = written(found.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "from", "whole")).alias("seen")), "cell-contents")
+    copies = found.where("not whole").join(contents.where("n > 1").select(*content), content, "left_semi").select(
+        "row", "from", (F.col("from") + F.col("top") - F.col("bottom") + LENGTH).alias("to"))
+
+    # A string is its core with STEP - 1 bytes around it, some before and the others after.
+    several = contents.groupBy(*core).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*core)
+    string = F.expr(f"""shiftleft(cast(before AS long), 56)
+        | shiftleft(`right` & (shiftleft(1L, 8 * ({STEP - 1} - before)) - 1), 8 * before)
+        | (`left` & (shiftleft(1L, 8 * before) - 1))""")
+    strings = written(
+        contents.join(several, core, "left_semi")
+        .select("*", F.explode(F.sequence("bottom", "top")).alias("before"))
+        .select(*core, string.alias("string"), "seen.row",
+                (F.col("seen.from") + F.col("top") - F.col("before")).alias("from"),
+                (F.col("seen.whole") | (F.col("n") > 1)).alias("known")), "cell-strings")
+    again = (strings.groupBy(*core, "string").agg(F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select(*core, "string"))
+    return copies.unionByName(
+        strings.where("not known").join(again, [*core, "string"], "left_semi")
+        .select("row", "from", (F.col("from") + LENGTH).alias("to")))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,9 +252,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("seen"),
         F.max("n_strings").alias("n_strings"), F.max("again").alias("again"))
     several = (dictionary.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
-               .where("n > 1 or again").select("key", (F.col("n") > GROUP_PHRASES).alias("many")))
+               .where("n > 1 or again").select("key"))
     wanted = dictionary.join(several, "key").groupBy(F.col("seen.row").alias("row")).agg(
-        F.collect_list(F.struct("key", "seen.start", "n_strings", (F.col("n") > 1).alias("whole"), "many"))
+        F.collect_list(F.struct("key", "seen.start", "n_strings", (F.col("n") > 1).alias("whole")))
         .alias("wanted"))
     whole = (parse.join(dictionary.where("n > 1").select("key", "phrase"), ["key", "phrase"])
              .select("row", F.col("start").cast("long").alias("from"),
@@ -247,15 +269,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.sha2("text", 256).alias("sha"), F.when(marked, F.col("text").cast("binary")).alias("text"),
         "wanted", "whole"), "marked-texts")
 
-    def listed(many: bool) -> DataFrame:
-        chosen = texts.select("row", "text", F.filter("wanted", lambda p: p["many"] == many).alias("wanted"))
-        return chosen.where(F.size("wanted") > 0).mapInArrow(
-            _phrase_texts, "key long, row long, start int, whole boolean, bytes binary")
-
-    parts = (listed(False).repartition("key").sortWithinPartitions("key")
-             .mapInArrow(_meet, "row long, `from` long, `to` long"))
-    if not texts.where(F.exists("wanted", lambda p: p["many"])).isEmpty():
-        parts = parts.unionByName(_counted(listed(True)))
+    parts = _shared(written(texts.where("wanted is not null").select("row", "text", "wanted")
+                            .mapInArrow(_cells, CELL), "phrase-cells"))
     parts = parts.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("part"))
     none = F.array().cast("array<struct<from:long,to:long>>")
     return texts.drop("wanted").join(parts, "row", "left").select(

@@ -170,28 +170,23 @@ def test_components_of_a_chain(spark):
     assert {r["id"]: r["root"] for r in got} == {**{i: 0 for i in range(1, 61)}, 101: 100}
 
 
-def test_repeated_passages_of_many_texts_are_not_met_in_one_place(spark, monkeypatch):
+def test_repeated_passages_at_odd_places(spark):
     # Made-up notice that many texts share, each with words of its own around it.
-    monkeypatch.setattr(repeats, "GROUP_PHRASES", 10, raising=False)
-    meet = repeats._meet
-
-    def few(batches):
-        met = Counter()
-        def counted():
-            for batch in batches:
-                met.update(batch.column(0).to_pylist())
-                assert max(met.values(), default=0) <= 10
-                yield batch
-        yield from meet(counted())
-
-    monkeypatch.setattr(repeats, "_meet", few)
     rng = random.Random(8)
     own = ["".join(rng.choices("abcdefgh ", k=400)) for _ in range(120)]
     notice = "".join(rng.choices("ijklmnop ", k=500))
-    rows = [(i, own[2 * i] + "<" + notice + ">" + own[2 * i + 1]) for i in range(60)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    plain = [(r["doc_id"], r["text"]) for r in docs.collect()]
-    test_repeated_passages(docs, plain)
+    texts = [own[2 * i] + "<" + notice + ">" + own[2 * i + 1] for i in range(60)]
+    # Parts of just under, exactly and just over the length, at every place of the notice.
+    texts += [f"{i}({notice[i:i + n]}){i}" for i, n in zip(range(0, 300, 7), itertools.cycle((199, 200, 201, 230)))]
+    # Patterns that hold one string many times, alone and between other text.
+    texts += ["xyz" * 80, "q" * 199, "q" * 200, "r" * 201, own[0][:150] + "uv" * 120 + own[1][:150],
+              own[2][:90] + "vu" * 101, "w".join([own[3][:97]] * 5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    test_repeated_passages(docs, list(enumerate(texts)))
+
+
+def test_repeated_passages_of_an_empty_table(spark):
+    assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
 def test_repeated_passages(docs, plain):
@@ -204,10 +199,11 @@ def test_repeated_passages(docs, plain):
             if seen[raw[i:i + 200]] > 1:
                 covered[i:i + 200] = True
         kept = np.frombuffer(raw, np.uint8)[~covered].tobytes()
-        expected.append((doc, len(raw), int(covered.sum()), hashlib.sha256(kept).hexdigest()))
+        runs = int((np.diff(np.concatenate([[0], covered.astype(int)])) == 1).sum())
+        expected.append((doc, len(raw), int(covered.sum()), runs, hashlib.sha256(kept).hexdigest()))
     got = repeats.remove_repeats(docs).collect()
-    assert Counter((r["id"], r["n_bytes"], sum(s["to"] - s["from"] for s in r["spans"]), r["kept_sha256"])
-                   for r in got) == Counter(expected)
+    assert Counter((r["id"], r["n_bytes"], sum(s["to"] - s["from"] for s in r["spans"]), len(r["spans"]),
+                    r["kept_sha256"]) for r in got) == Counter(expected)
 
 
 def test_rows_stay_the_same_when_files_are_dealt_anew(spark, tmp_path, monkeypatch):
