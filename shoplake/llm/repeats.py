@@ -11,8 +11,8 @@ key may still share strings.  Equal strings lie alike around their trigger,
 so each phrase is cut into cells: up to STEP strings that start side by
 side, seen from the trigger.  All strings of a cell have a core in common
 and differ only in the few bytes around it, which fit into one number.
-Cells that occur twice repeat as a whole; only where one core has several
-surroundings are single strings counted.  At every level Spark counts equal
+Where all cells of one core are equal they repeat as a whole; only where a
+core has several surroundings are single strings counted.  At every level Spark counts equal
 values, so no group of phrases ever meets in one task, however many texts
 share a passage.  Text that occurs once is not looked at byte by byte.
 
@@ -20,7 +20,7 @@ Texts are UTF-8 bytes and NULL is empty.  Strings never cross texts; they
 may overlap within one.  Texts shorter than LENGTH repeat nothing, an empty
 table gives an empty result, and very long texts are cut into phrases like
 all others.  Every repeated row repeats the other.  Other columns of the
-input are ignored, whatever their names.  Phrases and cores are told apart
+input are ignored, whatever their names.  Phrases and cells are told apart
 by two 64-bit hashes each.
 """
 
@@ -39,12 +39,11 @@ from shoplake.llm.tables import numbered, prepare_text, utf8, written
 
 # Length of the strings that must not repeat, and of the grams that trigger phrases.
 LENGTH = 200
-GRAM = 32
+GRAM = 64
 # Strings of one cell, and the bytes that they have in common.
 STEP = 8
 CORE = LENGTH - STEP + 1
-CELL = ("key long, core long, top int, bottom int, left long, right long, "
-        "row long, `from` long, whole boolean")
+CELL = ("core long, top int, bottom int, left long, right long, row long, `from` long, whole boolean")
 
 
 def totals(data: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
@@ -163,9 +162,9 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.frombuffer(b"".join(parts), np.uint8), offsets, key.view(np.uint64), powers)
         return pa.RecordBatch.from_arrays(
             [pa.array(c) for c in (
-                key[phrase], core, top.astype(np.int32), bottom.astype(np.int32), left, right, row[phrase],
+                core, top.astype(np.int32), bottom.astype(np.int32), left, right, row[phrase],
                 start[phrase] + at - offsets[phrase], whole[phrase])],
-            names=["key", "core", "top", "bottom", "left", "right", "row", "from", "whole"])
+            names=["core", "top", "bottom", "left", "right", "row", "from", "whole"])
 
     for batch in batches:
         listed, size = [], 0
@@ -183,27 +182,25 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared(found: DataFrame) -> DataFrame:
     """Byte ranges of cells, or of single strings in them, that occur more than once."""
-    core, content = ["key", "core"], ["key", "core", "top", "bottom", "left", "right"]
-    contents = written(found.groupBy(*content).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "from", "whole")).alias("seen")), "cell-contents")
-    copies = found.where("not whole").join(contents.where("n > 1").select(*content), content, "left_semi").select(
+    content = F.xxhash64("top", "bottom", "left", "right")
+    cores = (found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("low"),
+                                       F.max(content).alias("high"))
+             .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("several")))
+    found = written(found.join(cores, "core"), "shared-cells")
+    copies = found.where("not several and not whole").select(
         "row", "from", (F.col("from") + F.col("top") - F.col("bottom") + LENGTH).alias("to"))
 
     # A string is its core with STEP - 1 bytes around it, some before and the others after.
-    several = contents.groupBy(*core).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*core)
     string = F.expr(f"""shiftleft(cast(before AS long), 56)
         | shiftleft(`right` & (shiftleft(1L, 8 * ({STEP - 1} - before)) - 1), 8 * before)
         | (`left` & (shiftleft(1L, 8 * before) - 1))""")
-    strings = written(
-        contents.join(several, core, "left_semi")
-        .select("*", F.explode(F.sequence("bottom", "top")).alias("before"))
-        .select(*core, string.alias("string"), "seen.row",
-                (F.col("seen.from") + F.col("top") - F.col("before")).alias("from"),
-                (F.col("seen.whole") | (F.col("n") > 1)).alias("known")), "cell-strings")
-    again = (strings.groupBy(*core, "string").agg(F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select(*core, "string"))
+    strings = (found.where("several").select("*", F.explode(F.sequence("bottom", "top")).alias("before"))
+               .select("core", string.alias("string"), "row", "whole",
+                       (F.col("from") + F.col("top") - F.col("before")).alias("from")))
+    again = (strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select("core", "string"))
     return copies.unionByName(
-        strings.where("not known").join(again, [*core, "string"], "left_semi")
+        strings.where("not whole").join(again, ["core", "string"], "left_semi")
         .select("row", "from", (F.col("from") + LENGTH).alias("to")))
 
 
@@ -259,22 +256,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = (parse.join(dictionary.where("n > 1").select("key", "phrase"), ["key", "phrase"])
              .select("row", F.col("start").cast("long").alias("from"),
                      (F.col("start") + F.col("n_strings") + LENGTH - 1).cast("long").alias("to")))
-    whole = whole.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("whole"))
-
-    # Texts without a shared phrase need not move again.
-    marks = wanted.join(whole, "row", "full")
-    marked = F.col("wanted").isNotNull() | F.col("whole").isNotNull()
-    texts = written(rows.join(marks, "row", "left").select(
-        "row", "id", F.octet_length("text").cast("long").alias("n_bytes"),
-        F.sha2("text", 256).alias("sha"), F.when(marked, F.col("text").cast("binary")).alias("text"),
-        "wanted", "whole"), "marked-texts")
-
-    parts = _shared(written(texts.where("wanted is not null").select("row", "text", "wanted")
-                            .mapInArrow(_cells, CELL), "phrase-cells"))
-    parts = parts.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("part"))
-    none = F.array().cast("array<struct<from:long,to:long>>")
-    return texts.drop("wanted").join(parts, "row", "left").select(
-        "id", "n_bytes", "sha", "text",
-        F.concat(F.coalesce("whole", none), F.coalesce("part", none)).alias("ranges")).mapInArrow(
+    found = written(rows.select("row", F.col("text").cast("binary")).join(wanted, "row")
+                    .mapInArrow(_cells, CELL), "phrase-cells")
+    ranges = whole.unionByName(_shared(found)).groupBy("row").agg(
+        F.collect_list(F.struct("from", "to")).alias("ranges"))
+
+    # Texts without repeats need not leave Spark.
+    as_is = F.col("ranges").isNull()
+    return rows.join(ranges, "row", "left").select(
+        "id", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.when(as_is, F.sha2("text", 256)).alias("sha"), F.when(~as_is, F.col("text").cast("binary")).alias("text"),
+        "ranges").mapInArrow(
         _cut, f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, "
               "spans array<struct<from:long,to:long>>, kept binary, kept_sha256 string")
