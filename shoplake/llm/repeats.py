@@ -183,9 +183,9 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared(found: DataFrame) -> DataFrame:
     """Byte ranges of cells, or of single strings in them, that occur more than once."""
     content = F.xxhash64("top", "bottom", "left", "right")
-    cores = (found.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("low"),
-                                       F.max(content).alias("high"))
-             .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("several")))
+    cores = written(found.groupBy("core").agg(
+        F.count(F.lit(1)).alias("n"), F.min(content).alias("low"), F.max(content).alias("high"))
+        .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("several")), "shared-cores")
     found = written(found.join(cores, "core"), "shared-cells")
     copies = found.where("not several and not whole").select(
         "row", "from", (F.col("from") + F.col("top") - F.col("bottom") + LENGTH).alias("to"))
@@ -197,8 +197,8 @@ def _shared(found: DataFrame) -> DataFrame:
     strings = (found.where("several").select("*", F.explode(F.sequence("bottom", "top")).alias("before"))
                .select("core", string.alias("string"), "row", "whole",
                        (F.col("from") + F.col("top") - F.col("before")).alias("from")))
-    again = (strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("core", "string"))
+    again = written(strings.groupBy("core", "string").agg(F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("core", "string"), "shared-strings")
     return copies.unionByName(
         strings.where("not whole").join(again, ["core", "string"], "left_semi")
         .select("row", "from", (F.col("from") + LENGTH).alias("to")))
@@ -241,13 +241,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parse = written(rows.select("row", "text").mapInArrow(
         _parse, "row long, key long, phrase long, start int, n_strings int, again boolean"),
         "parse")
-    keys = (parse.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
-            .where("n > 1 or again").select("key"))
+    # Counts are written before rows are joined with them: adaptive execution can then split a value
+    # that very many rows share, which it can't where one side of the join is an aggregate.
+    keys = written(parse.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
+                   .where("n > 1 or again").select("key"), "shared-keys")
     parse = written(parse.join(keys, "key"), "shared-parse")
 
-    dictionary = parse.groupBy("key", "phrase").agg(
+    dictionary = written(parse.groupBy("key", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("seen"),
-        F.max("n_strings").alias("n_strings"), F.max("again").alias("again"))
+        F.max("n_strings").alias("n_strings"), F.max("again").alias("again")), "phrase-dictionary")
     several = (dictionary.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again"))
                .where("n > 1 or again").select("key"))
     wanted = dictionary.join(several, "key").groupBy(F.col("seen.row").alias("row")).agg(
