@@ -1,13 +1,12 @@
 """Token counts of whole texts by a two-tier lookup on the map side.
 
-Texts are cut into pieces at spaces.  A first pass counts pieces within
-each task and keeps the task's commonest; their sums name the commonest
-pieces of all texts, whose token counts form a compact table of bounded
-size that is broadcast.  The second pass adds up table entries; a piece
-that is not in the table is encoded once per worker and kept in the
-worker's cache.  Pieces themselves are never shuffled, only the short lists
-of common ones.  The table affects the speed alone: a count is the same
-whether its pieces come from the table or not.
+Texts are cut into pieces at spaces.  The words that a vocabulary holds
+whole are the commonest of the text it was learned from.  Their token
+counts form a compact table that every worker gets; its size is that of
+the vocabulary, whatever the corpus.  A piece that is not in the table is
+encoded once per worker and kept in the worker's cache.  So texts are read
+once, and no piece ever leaves its task.  The table affects the speed
+alone: a count is the same whether its pieces come from the table or not.
 
 NULL and empty texts have no tokens and no bytes.  Each repeated row is
 counted; other columns of the input are ignored.
@@ -15,45 +14,26 @@ counted; other columns of the input are ignored.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplake.llm import vocabulary
 from shoplake.llm.tables import prepare_text, texts
 
-# Pieces a task reports, pieces in the broadcast table, and the longest of
-# them in characters: together they bound the size of the table.
-TASK_PIECES = 4_000
-TABLE_PIECES = 50_000
-LONGEST_PIECE = 40
-# A task's counter is cut back to its commonest pieces when it grows beyond this.
-COUNTED_PIECES = 400_000
 
-
-def common_pieces(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """The commonest pieces of all texts: ``piece`` and ``n``, at most TABLE_PIECES."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab = vocabulary.load(tokenizer)
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in texts(batch.column(1)):
-                seen.update(vocab.pieces(text))
-            if len(seen) > COUNTED_PIECES:
-                seen = Counter(dict(seen.most_common(COUNTED_PIECES // 4)))
-        top = [(p, n) for p, n in seen.most_common(TASK_PIECES) 
-               if 0 < len(p) <= LONGEST_PIECE and "\0" not in p]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([p for p, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())],
-            names=["piece", "n"])
-
-    return (rows.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "piece").limit(TABLE_PIECES))
+def whole_words(vocab: vocabulary.Vocabulary) -> dict[str, int]:
+    """Pieces of text that the vocabulary holds as tokens, with the token count of each."""
+    known = {}
+    for symbols in vocab.tokens:
+        word = bytes(ord(c) & 255 for c in symbols).decode("utf-8", "ignore")
+        # A token that ends a word stands for the word with and without a space before it.
+        for piece in ({word, " " + word} if vocab.suffix else {word}):
+            if piece and vocab.pieces(piece)[-1] == piece and "\0" not in piece:
+                known[piece] = len(vocab.encode_piece(piece))
+    # The table has a byte for each count.
+    return {piece: n for piece, n in known.items() if n < 256}
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
@@ -66,10 +46,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     spark = docs.sparkSession
     prepare_text(spark)
     rows = docs.select(docs[id_col], docs[text_col].cast("string"))
-    common = [r["piece"] for r in common_pieces(rows, tokenizer).collect()]
-    vocab = vocabulary.load(tokenizer)
-    lengths = np.array([len(vocab.encode_piece(p)) for p in common], np.uint8)
-    table = spark.sparkContext.broadcast(("\0".join(common), lengths.tobytes()))
+    common = whole_words(vocabulary.load(tokenizer))
+    table = spark.sparkContext.broadcast(("\0".join(common), bytes(common.values())))
     schema = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, n_bytes long, n_tokens long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
