@@ -7,9 +7,12 @@ pairs named in turn, until one name stands for a whole text.  Two texts of
 the same number of blocks are equal exactly when their last names are:
 nothing rests on a hash being free of collisions.
 
-Blocks that many texts share shrink to one row per task before they move,
-and adaptive execution splits their rows in the joins.  The number of
-naming rounds is the logarithm of the longest text's blocks.
+No block is gathered in one task, however many texts share it.  The
+commonest blocks are named first and their names sent to every task; rows
+with these blocks are dealt by row number, without the block.  Names of
+pairs and groups are written before they are joined, so that adaptive
+execution can split a common one.  The number of naming rounds is the
+logarithm of the longest text's blocks.
 
 Texts are compared after lower-casing A-Z.  NULL equals the empty text.
 Of equal texts the row with the largest id stays; among repeated rows of
@@ -25,13 +28,33 @@ from pyspark.sql import functions as F
 from shoplake.llm.tables import lower_ascii, numbered, written
 
 BLOCK_BYTES = 4096
+# Blocks named first.  A block of over a thousandth of all rows is always among
+# them; together they take COMMON_BLOCKS * BLOCK_BYTES, about 4 MB.
+COMMON_BLOCKS = 1000
 
 
-def _named(parts: DataFrame, *key: str) -> DataFrame:
-    """``parts`` with ``name``, an integer for each distinct value of ``key``."""
-    names = (parts.select(*key).distinct().sortWithinPartitions(*key)
-             .withColumn("name", F.monotonically_increasing_id()))
-    return parts.join(names, list(key))
+def _numbered_keys(parts: DataFrame, *key: str) -> DataFrame:
+    """The distinct values of ``key``, each with an integer ``name`` from 0."""
+    return (parts.select(*key).distinct().sortWithinPartitions(*key)
+            .withColumn("name", F.monotonically_increasing_id()))
+
+
+def _with_block_names(parts: DataFrame) -> DataFrame:
+    """``parts`` with ``name``, an integer for each distinct ``block``, in place of the block."""
+    mark = F.xxhash64("block")
+    marks = (parts.groupBy(mark.alias("mark")).agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.desc("n"), "mark").limit(COMMON_BLOCKS))
+    marks = [r["mark"] for r in marks.collect()]
+    # Blocks whose hash equals that of a common one are named here too, each by itself.
+    common = written(_numbered_keys(parts.where(mark.isin(marks)), "block")
+                     .select("block", (-1 - F.col("name")).alias("early")), "common-blocks")
+    others = _numbered_keys(parts.join(F.broadcast(common), "block", "left_anti"), "block")
+    early = F.col("early").isNotNull()
+    return (parts.join(F.broadcast(common), "block", "left")
+            .withColumn("block", F.when(~early, F.col("block")))
+            .withColumn("spread", F.when(early, F.col("row")).otherwise(-1))
+            .join(others.withColumn("spread", F.lit(-1).cast("long")), ["block", "spread"], "left")
+            .withColumn("name", F.coalesce("early", "name")).drop("block", "spread", "early"))
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,7 +77,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Row numbers come from one of these passes only.
     blocks = blocks.withColumn("sha", F.when(F.col("at") == 0, F.col("sha")))
 
-    parts = written(_named(blocks, "block").select("row", "id", "n_blocks", "sha", "at", "name"),
+    parts = written(_with_block_names(blocks).select("row", "id", "n_blocks", "sha", "at", "name"),
                     "block-names")
     whole = parts.where("n_blocks = 1")
     longest = parts.agg(F.max("n_blocks")).first()[0] or 1
@@ -65,12 +88,13 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.max("id").alias("id"), F.max("n_blocks").alias("n_blocks"), F.max("sha").alias("sha"),
             F.max(F.when(F.col("at") % 2 == 0, F.col("name"))).alias("left"),
             F.coalesce(F.max(F.when(F.col("at") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right"))
-        parts = written(_named(pairs, "left", "right").select(*whole.columns), "pair-names")
+        names = written(_numbered_keys(pairs, "left", "right"), "names")
+        parts = written(pairs.join(names, ["left", "right"]).select(*whole.columns), "pair-names")
         whole = whole.unionByName(parts.where(F.col("n_blocks") <= covered))
         parts = parts.where(F.col("n_blocks") > covered)
 
-    groups = whole.groupBy("n_blocks", "name").agg(
-        F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row")).alias("keep"))
+    groups = written(whole.groupBy("n_blocks", "name").agg(
+        F.count(F.lit(1)).alias("group_size"), F.max(F.struct("id", "row")).alias("keep")), "equal-groups")
     return whole.join(groups, ["n_blocks", "name"]).select(
         "row", "id", F.col("keep.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"))

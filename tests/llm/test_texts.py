@@ -84,7 +84,19 @@ def test_token_counts_match_the_library(docs, plain):
         (i, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for i, t in plain)
 
 
-def test_equal_texts(docs, plain):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_table_of_whole_words_agrees_with_the_library(name):
+    library = Tokenizer.from_file(tokenizer(name))
+    table = token_counts.whole_words(token_counts.vocabulary.load(tokenizer(name)))
+    assert len(table) > 40_000 and table[" the"] == 1
+    words = sorted(table)[::50]
+    assert [table[w] for w in words] == [
+        len(e.ids) for e in library.encode_batch(words, add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("common", [1, exact.COMMON_BLOCKS])
+def test_equal_texts(docs, plain, monkeypatch, common):
+    monkeypatch.setattr(exact, "COMMON_BLOCKS", common)
     groups = defaultdict(list)
     for i, t in plain:
         groups[lower(t)].append(-1 if i is None else i)
