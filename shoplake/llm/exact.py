@@ -49,12 +49,11 @@ def _with_block_names(parts: DataFrame) -> DataFrame:
     common = written(_numbered_keys(parts.where(mark.isin(marks)), "block")
                      .select("block", (-1 - F.col("name")).alias("early")), "common-blocks")
     others = _numbered_keys(parts.join(F.broadcast(common), "block", "left_anti"), "block")
-    early = F.col("early").isNotNull()
-    return (parts.join(F.broadcast(common), "block", "left")
-            .withColumn("block", F.when(~early, F.col("block")))
-            .withColumn("spread", F.when(early, F.col("row")).otherwise(-1))
-            .join(others.withColumn("spread", F.lit(-1).cast("long")), ["block", "spread"], "left")
-            .withColumn("name", F.coalesce("early", "name")).drop("block", "spread", "early"))
+    # Named rows go by their number instead of the block; should it equal some block, the early name counts.
+    key = F.when(F.col("early").isNull(), F.col("block")).otherwise(F.col("row").cast("string").cast("binary"))
+    return (parts.join(F.broadcast(common), "block", "left").withColumn("block", key)
+            .join(others, "block", "left")
+            .withColumn("name", F.coalesce("early", "name")).drop("block", "early"))
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
