@@ -53,9 +53,9 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document is used when small sources count for more."""
+    """How often each document is used when small sources count for more, and where in the training order."""
     return mixing.mix(read(spark, root, "documents")).select(
-        "doc_id", "source", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), "uses")
+        "doc_id", "source", F.octet_length(F.coalesce("text", F.lit(""))).alias("n_bytes"), "uses", "places")
 
 
 def held_out(doc_id: Column) -> Column:

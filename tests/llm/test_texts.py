@@ -269,6 +269,33 @@ def test_mixture_repeats_small_sources(docs, spark):
     assert got["big"] == 900 and abs(got["small"] - 150) <= 1
 
 
+def test_mixture_reaches_an_entropy_in_even_order(spark):
+    # Made-up sources of 3000, 900 and 100 documents of as many tokens each, of which some have none.
+    sizes = {"a": 3000, "b": 900, None: 100}
+    rows = [(i, None, s, 10) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    docs = spark.createDataFrame(rows + [(-1, None, "a", None)], "doc_id long, places string, source string, n int")
+    goal = 0.7
+
+    def evenness(counts):
+        shares = np.array(list(counts)) / sum(counts)
+        return -(shares * np.log(shares)).sum() / np.log(len(shares))
+
+    assert evenness(sizes.values()) < goal - 0.05
+    mixed = mixing.mix(docs, 50, text_col="places", evenness=goal, tokens_col="n").collect()
+    uses = Counter()
+    for r in mixed:
+        assert len(r["places"]) == r["uses"] >= 1 and r["places"] == sorted(r["places"])
+        uses[r["source"]] += r["uses"] * (r["n"] is not None)
+    assert uses["a"] == 3000 and abs(evenness(uses.values()) - goal) < 0.002
+    # Each tenth of the order holds the sources at about their weights.
+    places = [(p, r["source"]) for r in mixed for p in r["places"]]
+    for tenth in range(10):
+        part = Counter(s for p, s in places if tenth <= 10 * p < tenth + 1)
+        assert all(abs(part[s] - n / 10) < 5 * (n / 10) ** 0.5 for s, n in uses.items())
+    # The limit of repeats goes first.
+    assert max(r["uses"] for r in mixing.mix(docs, 1.5, text_col="places", evenness=1.0, tokens_col="n").collect()) == 2
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 12)).astype(np.float32)
