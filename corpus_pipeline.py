@@ -25,7 +25,7 @@ SIMILAR = 80
 # Column that numbers documents while copies are looked for.
 ROW = "document_row"
 # Columns that stages add for a while; the documents' own columns of these names are left alone.
-ADDED = ("toxicity", ROW, "uses", "use")
+ADDED = ("toxicity", ROW, "uses", "use", "places")
 # Up to this many dropped rows are sent to every task (about 30 MB); more are joined by a shuffle.
 SENT_ROWS = 1_000_000
 
