@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from conftest import multiset
+
 from shoplake.operators.cleaning import analysis_frame
+from shoplake.schema import EVENT_COLUMNS
 from shoplake.session import TASK_SETTINGS, prepare
+from shoplake.sources.files import csv_scan_limited, limited
 
 
 def made_up_events(spark, rows=2000, distinct=500):
@@ -41,3 +47,18 @@ def test_task_sizes_of_a_session_are_kept(spark):
     assert session.conf.get(name) == "5m"
     other = prepare(spark.newSession())
     assert {k: other.conf.get(k) for k in TASK_SETTINGS} == TASK_SETTINGS
+
+
+def test_limited_rows_come_from_every_task(spark, scratch):
+    path = os.path.join(scratch, "events.parquet")
+    made_up_events(spark).write.parquet(path)
+    found = csv_scan_limited(spark, path, 701)
+    assert found.columns == EVENT_COLUMNS
+    sizes = per_task(found)
+    assert sum(sizes) == 701 and max(sizes) < 350
+    assert not multiset(found.collect()) - multiset(made_up_events(spark).collect())
+
+
+def test_limits_of_copies_and_none(spark):
+    copies = made_up_events(spark, distinct=1)
+    assert [limited(copies, n).count() for n in (0, 1, 1999, 2000, 3000)] == [0, 1, 1999, 2000, 2000]
