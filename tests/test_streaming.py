@@ -177,3 +177,11 @@ def test_gold_follows_landed_files(spark, scratch):
     batch = layers.gold_backfill(spark, gold.read_silver(spark, silver), os.path.join(scratch, "again"))
     assert multiset(read_gold(spark, out).collect()) == multiset(batch.collect())
     assert sum(r["total_views"] for r in read_gold(spark, out, "2024-03-01", "2024-03-01").collect()) == 3
+
+
+def test_unique_events_take_no_batch_without_data(spark, scratch):
+    landing_dir, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    land(landing_dir, sorted(FILES))
+    query = unique.start_unique_ingest(spark, landing_dir, out, ckpt)
+    run(query)
+    assert {p["batchId"] for p in query.recentProgress} == {0}
