@@ -32,7 +32,9 @@ def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
 def _updater(silver_dir: str, gold_root: str, serving: ServingTarget | None):
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
+        # A landed file holds few days, so rows are written where they are read,
+        # without a shuffle of the whole batch.
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(silver_dir))
         silver = read_silver(spark, silver_dir)

@@ -185,3 +185,12 @@ def test_unique_events_take_no_batch_without_data(spark, scratch):
     query = unique.start_unique_ingest(spark, landing_dir, out, ckpt)
     run(query)
     assert {p["batchId"] for p in query.recentProgress} == {0}
+
+
+def test_silver_is_written_by_the_tasks_that_read_the_files(spark, scratch):
+    landing_dir, silver, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "silver", "gold", "ckpt"))
+    land(landing_dir, sorted(FILES))
+    run(gold.start_gold_on_arrival(spark, landing_dir, silver, out, ckpt))
+    # Two of the three files hold events of this day.
+    day = os.path.join(silver, "event_date=2024-03-01", "batch_id=0")
+    assert len([f for f in os.listdir(day) if f.endswith(".parquet")]) == 2
