@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import multiset
 
-from shoplake.operators.cleaning import analysis_frame
+from shoplake.operators.cleaning import analysis_frame, drop_duplicates
 from shoplake.schema import EVENT_COLUMNS
 from shoplake.session import TASK_SETTINGS, prepare
 from shoplake.sources.files import csv_scan_limited, limited
@@ -39,6 +39,23 @@ def test_distinct_events_spread_beyond_the_shuffle_partitions_of_the_session(spa
     assert sum(sizes) == 500 and max(sizes) < 250
 
 
+def below_first_shuffle(df):
+    """The steps of the plan that run in the tasks reading the input."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.rindex("Exchange"):]
+
+
+def test_events_are_not_grouped_before_the_shuffle(spark):
+    assert "Aggregate" not in below_first_shuffle(analysis_frame(made_up_events(spark)))
+
+
+def test_equal_rows_of_any_type_are_copies(spark):
+    rows = [(None, 0.0), (None, -0.0), ("a", float("nan")), ("a", float("nan")), ("a", None), ("b.c", 1.0)]
+    df = spark.createDataFrame(rows, "code string, price double").repartition(6)
+    assert drop_duplicates(df).count() == 4
+    assert drop_duplicates(df, ["price"]).count() == 4
+
+
 def test_task_sizes_of_a_session_are_kept(spark):
     session = spark.newSession()
     name = "spark.sql.files.maxPartitionBytes"
