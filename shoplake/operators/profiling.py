@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.operators.cleaning import equal_rows_together
 from shoplake.operators.quantiles import exact_quantiles
 
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -122,10 +123,10 @@ def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def duplicate_count(df: DataFrame) -> DataFrame:
     """Rows checked and copies beyond the first of each group of equal rows.
 
-    NULL equals NULL.  Equal rows are counted per group (combined on the
-    map side), then ``sum(k - 1)``; ``count(distinct ...)`` would skip rows
-    that hold a NULL.
+    NULL equals NULL.  Equal rows meet in one task and are counted per group,
+    then ``sum(k - 1)``; ``count(distinct ...)`` would skip rows that hold a
+    NULL.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
+    groups = equal_rows_together(df, df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
     return groups.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows_checked"),
                       F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).cast("long").alias("duplicates"))

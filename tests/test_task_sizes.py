@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import multiset
 
 from shoplake.operators.cleaning import analysis_frame, drop_duplicates
+from shoplake.operators.profiling import duplicate_count
 from shoplake.schema import EVENT_COLUMNS
 from shoplake.session import TASK_SETTINGS, prepare
 from shoplake.sources.files import csv_scan_limited, limited
@@ -49,11 +50,18 @@ def test_events_are_not_grouped_before_the_shuffle(spark):
     assert "Aggregate" not in below_first_shuffle(analysis_frame(made_up_events(spark)))
 
 
+def test_duplicates_are_not_counted_before_the_shuffle(spark):
+    counted = duplicate_count(made_up_events(spark))
+    assert "Aggregate" not in below_first_shuffle(counted)
+    assert tuple(counted.first()) == (2000, 1500)
+
+
 def test_equal_rows_of_any_type_are_copies(spark):
     rows = [(None, 0.0), (None, -0.0), ("a", float("nan")), ("a", float("nan")), ("a", None), ("b.c", 1.0)]
     df = spark.createDataFrame(rows, "code string, price double").repartition(6)
     assert drop_duplicates(df).count() == 4
     assert drop_duplicates(df, ["price"]).count() == 4
+    assert tuple(duplicate_count(df).first()) == (6, 2)
 
 
 def test_task_sizes_of_a_session_are_kept(spark):
