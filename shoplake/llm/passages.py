@@ -193,8 +193,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     single = (windows.join(earliest, ["anchor", "window"]).where(place != F.col("first"))
               .select("id", "version", "start", (F.col("start") + words).alias("end")))
 
-    factors = known.unionByName(single).groupBy(*same).agg(F.collect_list(F.struct(
-        F.col("start").cast("long").alias("from"), F.col("end").cast("long").alias("to"))).alias("factors"))
+    factors = written(known.unionByName(single).groupBy(*same).agg(F.collect_list(F.struct(
+        F.col("start").cast("long").alias("from"), F.col("end").cast("long").alias("to"))).alias("factors")), "factors")
     return _joined(rows, factors, "left").select("id", F.col("text").cast("binary"), "factors").mapInArrow(
         _removed, f"id {kind}, n_words long, spans array<struct<from:long,to:long>>, kept binary, kept_sha256 string")
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
 
 from shoplake.llm import passages
+from shoplake.llm.tables import SHUFFLE_CLEANUP, written
 
 
 def made_up_texts():
@@ -82,3 +84,17 @@ def test_repeated_rows_get_one_result(spark):
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert passages.remove_passages(docs).isEmpty()
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString(" ").split() if "/shuffle_" in name}
+
+    before = shuffle_files()
+    table = written(spark.range(1000).repartition(4), "numbers")
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert table.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP, None) is None
